@@ -100,8 +100,8 @@ def upgrade_credit(keys="param_keys", values="param_values") -> Column:
 def normal_sf_two_sided(z) -> Column:
     """2 * Phi(-|z|) for a standard normal, via the JVM's complementary error function."""
     arg = F.abs(col(z)) / F.lit(math.sqrt(2.0))
-    return F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), arg) \
-        .cast("double")
+    erfc = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), arg)
+    return F.when(arg.isNotNull(), erfc.cast("double"))
 
 
 def normal_quantile(p: float) -> float:

@@ -119,12 +119,12 @@ def z_test(pairs: DataFrame, alpha: float = 0.05, keys: list[str] | None = None)
     keys = keys or []
     z = normal_quantile(1 - alpha / 2)
     diff = F.col("mean_1") - F.col("mean_0")
-    root = F.col("var_0") / F.col("n_0") + F.col("var_1") / F.col("n_1")
+    root = F.try_divide(F.col("var_0"), F.col("n_0")) + F.try_divide(F.col("var_1"), F.col("n_1"))
     se = F.when(finite(root) & (root > 0), F.sqrt(root))
     ok = _usable("mean_0", "mean_1", "n_0", "n_1")
     return pairs.select(
         *keys, "dt", "metric", "test_variation", diff.alias("mean_diff"), se.alias("se"),
-        F.when(~ok, F.lit(1.0)).otherwise(normal_sf_two_sided(diff / se)).alias("pvalue"),
+        F.when(~ok, F.lit(1.0)).otherwise(normal_sf_two_sided(F.try_divide(diff, se))).alias("pvalue"),
         F.when(~ok, F.lit(0.0)).otherwise(diff - F.lit(z) * se).alias("ci_low"),
         F.when(~ok, F.lit(0.0)).otherwise(diff + F.lit(z) * se).alias("ci_high"),
     )
@@ -133,10 +133,11 @@ def z_test(pairs: DataFrame, alpha: float = 0.05, keys: list[str] | None = None)
 def effect_size(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Cohen's d of each test variation against control."""
     keys = keys or []
-    arg = (F.col("var_0") * F.col("n_0") + F.col("var_1") * F.col("n_1")) / (F.col("n_0") + F.col("n_1") - 2)
+    arg = F.try_divide(F.col("var_0") * F.col("n_0") + F.col("var_1") * F.col("n_1"),
+                       F.col("n_0") + F.col("n_1") - 2)
     sd = F.when(finite(arg) & (arg >= 0), F.sqrt(arg))
     d = F.when(~_usable("mean_0", "mean_1", "n_0", "n_1"), F.lit(0.0)) \
-        .when(sd.isNotNull() & finite(sd) & (sd != 0), F.abs(F.col("mean_1") - F.col("mean_0")) / sd)
+        .when(sd.isNotNull() & finite(sd) & (sd != 0), F.try_divide(F.abs(F.col("mean_1") - F.col("mean_0")), sd))
     return pairs.select(*keys, "dt", "metric", "test_variation", d.alias("cohen_d"))
 
 
@@ -147,10 +148,10 @@ def z_test_from_pvalue(pairs: DataFrame, p: float = 0.05, alpha: float = 0.05,
     q = normal_quantile(1 - p / 2)
     z = normal_quantile(1 - alpha / 2)
     diff = F.col("mean_1") - F.col("mean_0")
-    root = F.col("var_0") / F.col("n_0") + F.col("var_1") / F.col("n_1")
+    root = F.try_divide(F.col("var_0"), F.col("n_0")) + F.try_divide(F.col("var_1"), F.col("n_1"))
     se = F.sqrt(root)
     ok = _usable("mean_0", "mean_1", "n_0", "n_1") & finite(root) & (root > 0)
-    implied_se = F.abs(diff) / F.lit(q)
+    implied_se = F.try_divide(F.abs(diff), F.lit(q))
     implied_diff = F.when(F.col("mean_0") > F.col("mean_1"), -(se * q)).otherwise(se * q)
     return pairs.select(
         *keys, "dt", "metric", "test_variation",
@@ -168,27 +169,32 @@ RESULT_COLUMNS = ["dt", "metric", "variation_pair", "control_variation", "test_v
 
 def significance_table(cumulative: DataFrame, client: str | None = None, control: int = 1, alpha: float = 0.05,
                        catalog=CATALOG, keys: list[str] | None = None) -> DataFrame:
-    """One row per date, metric and test variation: means, difference, lift, interval and p-value."""
+    """One row per date, metric and test variation: means, difference, lift, interval and p-value.
+
+    Percentage metrics show means, difference and interval times 100; lift is the percent
+    change against control (0 when the control mean is 0) and the p-value is unscaled.
+    """
     keys = keys or []
-    ratios = ratio_metrics(cumulative, client, catalog, keys)
-    pairs = pair_with_control(ratios, control, keys)
-    tested = z_test(pairs, alpha, keys)
-    j = [*keys, "dt", "metric", "test_variation"]
-    joined = pairs.join(tested.drop("mean_diff"), j)
-    defs = F.broadcast(joined.sparkSession.createDataFrame(
+    pairs = pair_with_control(ratio_metrics(cumulative, client, catalog, keys), control, keys)
+    defs = F.broadcast(pairs.sparkSession.createDataFrame(
         [(m.name, m.numerator, m.denominator, m.variance or "", m.distribution, str(m.percentage), m.percentage)
          for m in catalog],
         "metric string, numerator string, denominator string, variance string, distribution string, "
         "percentage string, _pct boolean"))
-    joined = joined.join(defs, "metric")
-    k = F.when(F.col("_pct"), F.lit(100.0)).otherwise(F.lit(1.0))
+    z = normal_quantile(1 - alpha / 2)
     diff = F.col("mean_1") - F.col("mean_0")
-    return joined.select(
+    root = F.try_divide(F.col("var_0"), F.col("n_0")) + F.try_divide(F.col("var_1"), F.col("n_1"))
+    se = F.when(finite(root) & (root > 0), F.sqrt(root))
+    ok = _usable("mean_0", "mean_1", "n_0", "n_1")
+    k = F.when(F.col("_pct"), F.lit(100.0)).otherwise(F.lit(1.0))
+    return pairs.join(defs, "metric").select(
         *keys, "dt", "metric",
         F.format_string("%d vs %d", F.col("control_variation"), F.col("test_variation")).alias("variation_pair"),
         F.col("control_variation").cast("int").alias("control_variation"),
         F.col("test_variation").cast("int").alias("test_variation"),
         (F.col("mean_0") * k).alias("mean_0"), (F.col("mean_1") * k).alias("mean_1"), (diff * k).alias("mean_diff"),
-        F.when(F.col("mean_0") != 0, diff / F.col("mean_0") * 100).otherwise(F.lit(0.0)).alias("lift"),
-        (F.col("ci_low") * k).alias("ci_low"), (F.col("ci_high") * k).alias("ci_high"), "pvalue",
+        F.when(F.col("mean_0") != 0, F.try_divide(diff, F.col("mean_0")) * 100).otherwise(F.lit(0.0)).alias("lift"),
+        (F.when(~ok, F.lit(0.0)).otherwise(diff - F.lit(z) * se) * k).alias("ci_low"),
+        (F.when(~ok, F.lit(0.0)).otherwise(diff + F.lit(z) * se) * k).alias("ci_high"),
+        F.when(~ok, F.lit(1.0)).otherwise(normal_sf_two_sided(F.try_divide(diff, se))).alias("pvalue"),
         "numerator", "denominator", "variance", "distribution", "percentage")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import settings as S
 from cohortflow.functions.columns import (epoch_or_zero, intro_adjusted, one_time_purchase, store_share,
-                                          upgrade_credit, utc_date)
+                                          upgrade_credit)
 
 KEY = ["subscription_id", "product_code"]
 VKEY = ["variant_id", *KEY]
@@ -77,7 +77,10 @@ def fold(events: DataFrame) -> DataFrame:
         F.min(F.when(e.isin("Upgrade", "Crossgrade"),
                      F.struct("datetime", upgrade_credit().alias("credit")))).alias("u"),
     )
-    s = lambda f: F.col(f"s.{f}")
+
+    def s(f: str):
+        return F.col(f"s.{f}")
+
     platform = F.coalesce(s("platform"), F.lit(""))
     fce = F.when(s("datetime").isNull(), F.lit(0).cast("long")).otherwise(
         F.unix_seconds(F.greatest(s("datetime"), F.coalesce(s("datetime_next_billing"), s("datetime")))))
@@ -190,7 +193,3 @@ def subscription_facts(events: DataFrame, lower_date, upper_date, shf_ok=None,
 
 def net_revenue(folded: DataFrame) -> DataFrame:
     return folded.select(*KEY, "platform", "revenue", "refund_revenue")
-
-
-def utc_date_col(c):
-    return utc_date(c)

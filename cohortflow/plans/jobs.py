@@ -479,3 +479,188 @@ def scopes_for(t: Tables, exp_id: int, client: str, settings: Settings):
 
 def utc_day(c):
     return utc_date(c)
+
+
+# ---------------------------------------------------------------- stored tables
+ENROLMENT_STORED = M.SCOPE + ["unified_id", "variation", "exp_start_dt", "rights", "user_id", "payment_account_id",
+                              "country", "auth", "month"]
+
+
+def _enrolment_schema():
+    from pyspark.sql import types as Ty
+    from cohortflow.schemas import ENROLMENT
+    return Ty.StructType(ENROLMENT.fields + [Ty.StructField("month", Ty.StringType())])
+
+
+def days_due(stored: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Per scope, the days still to load: days without rows, plus the latest day with rows.
+
+    Days run from the scope's experiment start date to its end date (as of the run when open).
+    """
+    keys = ["exp_id", "client", "segment"]
+    days = scopes.select("scope_id", *keys, F.explode(F.sequence("sub_start", "sub_end")).alias("dt"))
+    loaded = stored.select(*keys, utc_date("exp_start_dt").alias("dt")).distinct()
+    missing = days.join(loaded, [*keys, "dt"], "left_anti")
+    latest = loaded.groupBy(*keys).agg(F.max("dt").alias("dt")).join(scopes.select("scope_id", *keys), keys)
+    return missing.select("scope_id", *keys, "dt").unionByName(latest.select("scope_id", *keys, "dt")).distinct()
+
+
+def load_enrolments(run: Run, target: str, staging: str) -> None:
+    """Append the first exposures of every scope's due days for people not enrolled yet.
+
+    One job for all scopes and days: due days come from the stored table, people already
+    enrolled in the scope are excluded, and each new person enrols on their first due day
+    with a daily row (all variations of that day). New rows go to ``staging`` first, so the
+    table is never read and appended in one plan; re-running appends nothing.
+    """
+    from cohortflow.sinks import storage as ST
+    spark = run.spark
+    schema = _enrolment_schema()
+    ST.create_if_absent(spark, target, schema, ST.SCOPE_PARTITIONS)
+    stored = spark.read.schema(schema).parquet(target)
+    scopes = run.scopes()
+    due = days_due(stored, scopes)
+    candidates = run.daily_exposures(segments=True).join(due.select("scope_id", "dt"), ["scope_id", "dt"])
+    fresh = E.enrol_first_day(E.exclude_enrolled(candidates, stored))
+    out = E.as_enrolments(fresh).withColumn("month", ST.month_of_epoch("exp_start_dt"))
+    out.write.mode("errorifexists").parquet(staging)
+    ST.append(spark.read.schema(schema).parquet(staging), target, ST.SCOPE_PARTITIONS)
+
+
+def read_enrolments(spark: SparkSession, target: str, exp_id: int | None = None, client: str | None = None,
+                    segment: str | None = None) -> DataFrame:
+    df = spark.read.schema(_enrolment_schema()).parquet(target)
+    for c, v in (("exp_id", exp_id), ("client", client), ("segment", segment)):
+        if v is not None:
+            df = df.where(F.col(c) == v)
+    return df.select(*E.ENROLMENT_COLUMNS)
+
+
+def enrolment_incremental_load(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,
+                               settings: Settings = S.DEFAULTS, target: str | None = None) -> DataFrame:
+    """Bring an enrolment table up to date for one experiment and client; returns the scope's rows."""
+    import os
+    from cohortflow.sinks import storage as ST
+    run_dir = ST.new_run_dir(spark, "enrolment_incremental_load")
+    target = target or os.path.join(run_dir, "enrolments")
+    run = single_scope_run(tables(spark, base_dir), exp_id, client, settings)
+    load_enrolments(run, target, os.path.join(run_dir, "staging-1"))
+    return read_enrolments(spark, target, exp_id, client, S.DEFAULT_SEGMENT)
+
+
+def enrolled_from_table(run: Run, target: str) -> DataFrame:
+    """Stored enrolments of the run's scopes, tagged with scope_id and variant_id."""
+    stored = run.spark.read.schema(_enrolment_schema()).parquet(target)
+    sc = F.broadcast(run.scopes().select("scope_id", "variant_id", "exp_id", "client", "segment"))
+    return stored.join(sc, ["exp_id", "client", "segment"])
+
+
+def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
+    """Cumulative long table and significance results, each replacing its scopes' months.
+
+    Both are computed for all scopes in one plan and staged once; each scope's months are
+    then replaced by a static-partition overwrite read from the stage.
+    """
+    import os
+    from cohortflow.sinks import storage as ST
+    spark = run.spark
+    daily = run.daily_metrics(enrolled)
+    wide = cumulative_table(densify_daily(daily, M.MEASURES, M.SCOPE), M.MEASURES, M.SCOPE)
+    long = to_long(wide, M.MEASURES, [*M.SCOPE, "dt", "variation"]).withColumn("month", F.date_format("dt", "yyyyMM"))
+    results = (run.significance(wide).withColumn("month", F.date_format("dt", "yyyyMM")))
+    stage_long, stage_res = os.path.join(root, "stage-cumulative"), os.path.join(root, "stage-results")
+    long.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_long)
+    ST.conform_output(results).write.mode("errorifexists").partitionBy("exp_id", "client", "segment") \
+        .parquet(stage_res)
+    for sc in run.plan.scopes:
+        for stage, table in ((stage_long, "exp_stats"), (stage_res, "exp_results")):
+            part = (spark.read.parquet(stage).where((F.col("exp_id") == sc.exp_id) & (F.col("client") == sc.client)
+                                                    & (F.col("segment") == sc.segment)))
+            ST.replace_scope(part, os.path.join(root, table), sc.exp_id, sc.client, sc.segment)
+    return spark.read.parquet(os.path.join(root, "exp_results"))
+
+
+def _report(spark, t: Tables, exp_ids: list[int], settings: Settings, root: str, rejects: DataFrame | None):
+    import os
+    scopes = scopes_from_catalog(t.experiments, t.experiment_windows, settings, exp_ids)
+    run = Run(t, ScopePlan.compile(scopes, settings.billing_lookback_days), settings)
+    bad_scopes = spark.createDataFrame(run.plan.rejects, "exp_id long, client string, segment string, reason string")
+    if rejects is not None:
+        bad = rejects.select(F.col("id").alias("exp_id"), F.lit(None).cast("string").alias("client"),
+                             F.lit(None).cast("string").alias("segment"), "reason").unionByName(bad_scopes)
+    else:
+        bad = bad_scopes
+    bad.write.mode("errorifexists").parquet(os.path.join(root, "rejects"))
+    if not run.plan.scopes:
+        return spark.createDataFrame([], "exp_id long, client string, segment string").select(
+            "*", *[F.lit(None).alias(c) for c in T.RESULT_COLUMNS]).limit(0)
+    target = os.path.join(root, "enrolments")
+    load_enrolments(run, target, os.path.join(root, "staging-enrolments"))
+    results = write_scope_tables(run, root, enrolled_from_table(run, target))
+    wanted = spark.createDataFrame([(s.exp_id, s.client, s.segment) for s in run.plan.scopes],
+                                   "exp_id long, client string, segment string")
+    return results.join(F.broadcast(wanted), ["exp_id", "client", "segment"]).select(*M.SCOPE, *T.RESULT_COLUMNS)
+
+
+def experiment_report(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Whole run for one experiment over all its clients and segments, stored and returned."""
+    from cohortflow.sinks import storage as ST
+    t = tables(spark, base_dir)
+    info = X.experiment_info(t.experiments.where(F.col("id") == exp_id), settings)
+    has_window = t.experiment_windows.where((F.col("id") == exp_id) & (F.col("product") == settings.product))
+    reason = (F.when(~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit("invalid_start_event"))
+              .when(F.lit(has_window.limit(1).count() == 0), F.lit("no_window")))
+    rejects = info.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return _report(spark, t, [exp_id], settings, ST.new_run_dir(spark, "experiment_report"), rejects)
+
+
+def experiment_batch(spark, base_dir, domain: str = DEFAULT_DOMAIN, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Experiment reports for every due experiment of a domain in one plan; invalid ones are reported."""
+    from cohortflow.sinks import storage as ST
+    t = tables(spark, base_dir)
+    due = X.active_experiments(t.experiments, settings, domain)
+    rejects = X.experiment_rejects(t.experiments, t.experiment_windows, settings, domain)
+    ids = [r["id"] for r in due.join(rejects, ["domain", "id"], "left_anti").select("id").collect()]
+    return _report(spark, t, sorted(ids), settings, ST.new_run_dir(spark, "experiment_batch"),
+                   rejects.select("id", "reason"))
+
+
+def cumulative_daily(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,
+                     settings: Settings = S.DEFAULTS) -> DataFrame:
+    """All 41 measures, cumulated, in long form; stored partitioned by scope and month (scope replaced)."""
+    import os
+    from cohortflow.sinks import storage as ST
+    run = _run(spark, base_dir, exp_id, client, settings)
+    root = ST.new_run_dir(spark, "cumulative_daily")
+    wide = cumulative_wide(run)
+    long = to_long(wide, M.MEASURES, [*M.SCOPE, "dt", "variation"]).withColumn("month", F.date_format("dt", "yyyyMM"))
+    stage = os.path.join(root, "stage")
+    long.write.mode("errorifexists").parquet(stage)
+    table = os.path.join(root, "exp_stats")
+    ST.replace_scope(spark.read.parquet(stage), table, exp_id, client, S.DEFAULT_SEGMENT)
+    return (spark.read.parquet(table)
+            .where((F.col("exp_id") == exp_id) & (F.col("client") == client) & (F.col("segment") == S.DEFAULT_SEGMENT))
+            .select(*M.SCOPE, "dt", "variation", "metric", "value"))
+
+
+def export_csv(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Daily, cumulative and significance tables of every app client, written as CSV and counted back."""
+    from cohortflow.sinks import storage as ST
+    t = tables(spark, base_dir)
+    info = X.experiment_info(t.experiments.where(F.col("id") == exp_id), settings).collect()
+    clients = [c for c in dict.fromkeys(info[0]["clients_list"]) if c != S.WEB_CLIENT] if info else []
+    scopes = scopes_for_experiment(t.experiments, t.experiment_windows, exp_id, clients, settings)
+    run = Run(t, ScopePlan.compile(scopes, settings.billing_lookback_days), settings)
+    dense = densify_daily(conversion_daily(run.flags()), CONVERSION_MEASURES, M.SCOPE)
+    totals = running_totals(dense, CONVERSION_MEASURES, M.SCOPE)
+    sig = (T.significance_table(totals, None, settings.control_variation, settings.alpha, keys=M.SCOPE)
+           .where(F.col("metric") == "subscriber conversion"))
+    frames = {"daily": dense.select("dt", "variation", *CONVERSION_MEASURES, "client", "segment"),
+              "cumulative": totals.select("dt", "variation", *CONVERSION_MEASURES, "client", "segment"),
+              "significance": sig.select("exp_id", *T.RESULT_COLUMNS, "client", "segment")}
+    return ST.export_csv(frames, ST.new_run_dir(spark, "export_csv"))
+
+
+def conform_output(spark, base_dir) -> DataFrame:
+    from cohortflow.sinks import storage as ST
+    return ST.conform_output(tables(spark, base_dir).subscription_events)

@@ -29,6 +29,16 @@ from cohortflow.sources.tables import Tables
 SCOPE = ["exp_id", "client", "segment"]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by checkpointing it to the session's shared checkpoint folder.
+
+    Without a checkpoint folder the plan is returned as it is (correct, only recomputed).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 @dataclass
 class Run:
     """A compiled scope plan bound to its input tables."""
@@ -118,16 +128,22 @@ class Run:
         return M.attribute_subscriptions(enrolled, facts)
 
     def flags(self, enrolled: DataFrame | None = None) -> DataFrame:
-        return M.with_flags(self.attributed(enrolled), self.settings)
+        """Flagged enrolment x subscription rows, written once to the shared checkpoint folder.
+
+        Every daily measure branch reads these rows; materialising them means the event
+        and billing logs are scanned once, not once per branch.
+        """
+        return materialize(M.with_flags(self.attributed(enrolled), self.settings))
 
     def daily_metrics(self, enrolled: DataFrame | None = None) -> DataFrame:
-        return M.daily_measures(self.flags(enrolled), self.settings)
+        return materialize(M.daily_measures(self.flags(enrolled), self.settings))
 
     def cross_device_metrics(self, enrolled: DataFrame | None = None) -> DataFrame:
         enrolled = self.enrolments() if enrolled is None else enrolled
         facts = self.subscription_facts()
-        rows = M.with_flags(M.cross_device_rows(enrolled, facts), self.settings)
-        return M.daily_measures(rows, self.settings, person="enrol_account_id", installs_are_members=True)
+        rows = materialize(M.with_flags(M.cross_device_rows(enrolled, facts), self.settings))
+        return materialize(M.daily_measures(rows, self.settings, person="enrol_account_id",
+                                            installs_are_members=True))
 
     def cumulative(self, daily: DataFrame | None = None) -> DataFrame:
         daily = self.daily_metrics() if daily is None else daily

@@ -21,12 +21,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return require_columns(df, schema.fieldNames(), name)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read an input log as a file stream, in stored order, with its declared schema."""
+    """Read an input log as a file stream, in stored order, with its declared schema.
+
+    A table stored as a folder of files streams that folder; a table stored as one file
+    streams its folder, filtered to that file's name.
+    """
     reader = spark.readStream.schema(INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
 class Tables:
