@@ -112,3 +112,14 @@ def normal_quantile(p: float) -> float:
 def finite(c) -> Column:
     c = col(c)
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def null_to(df, defaults: dict):
+    """Replace nulls (only nulls; NaN stays NaN) of the given columns with defaults."""
+    cols = []
+    for name in df.columns:
+        if name in defaults:
+            cols.append(F.coalesce(F.col(name), F.lit(defaults[name]).cast(dict(df.dtypes)[name])).alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
-from cohortflow.functions.columns import utc_date
+from cohortflow.functions.columns import null_to, utc_date
 from cohortflow.settings import Settings
 
 SCOPE = ["exp_id", "client", "segment"]
@@ -68,7 +68,7 @@ def attribute_subscriptions(enrolments: DataFrame, facts: DataFrame, by: str = "
              .withColumn("matched", F.lit(True)).distinct())
     joined = left.join(right, ["variant_id", by], "left")
     fills = {k: v for k, v in _FACT_DEFAULTS.items() if k in joined.columns}
-    return (joined.fillna(fills).fillna({"matched": False})
+    return (null_to(joined, {**fills, "matched": False})
             .withColumn("dt", utc_date("exp_start_dt")))
 
 
@@ -210,7 +210,7 @@ def daily_measures(flags: DataFrame, settings: Settings = S.DEFAULTS, person: st
     )
 
     out = (by_people.join(by_keys, DAY, "left").join(by_rows, DAY, "left").join(spu, DAY, "left")
-           .fillna(0, subset=["spu_s", "spu_q"]))
+           .transform(lambda d: null_to(d, {"spu_s": 0, "spu_q": 0})))
     n = c("members").cast("double")
     spu_var = F.when(n > 1, (c("spu_q") - c("spu_s") * c("spu_s") / n) / (n - 1))
     return out.select(
@@ -246,7 +246,7 @@ def merge_populations(direct: DataFrame, cross: DataFrame) -> DataFrame:
     j = direct.join(x, keys, "left")
     fill = {f"x_{m}": 0 for m in COUNT_MEASURES}
     fill.update({f"x_{m}": 0.0 for m in SUM_MEASURES + VARIANCE_MEASURES})
-    j = j.fillna(fill)
+    j = null_to(j, fill)
     c = F.col
 
     def pooled(v: str, m: str, r: str, total_m: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
-from cohortflow.functions.columns import (epoch_or_zero, intro_adjusted, one_time_purchase, store_share,
+from cohortflow.functions.columns import (epoch_or_zero, intro_adjusted, null_to, one_time_purchase, store_share,
                                           upgrade_credit)
 
 KEY = ["subscription_id", "product_code"]
@@ -139,7 +139,7 @@ def lifetime_revenue(charges: DataFrame, folded: DataFrame) -> DataFrame:
              .when(p.contains("ios") | p.contains("and"), F.lit(S.STORE_SHARE))
              .otherwise(F.lit(1.0)))
     return (charges.join(base, VKEY, "left")
-            .fillna({"platform": ""})
+            .withColumn("platform", F.coalesce("platform", F.lit("")))
             .withColumn("subscribed_date", F.coalesce("subscribed_date", F.lit(_dt.date(1970, 1, 1))))
             .groupBy(*VKEY).agg(F.sum(F.col("price") * share).alias("lifetime_revenue")))
 
@@ -185,9 +185,8 @@ def subscription_facts(events: DataFrame, lower_date, upper_date, shf_ok=None,
     if people is not None:
         out = out.join(people, ["variant_id", "unified_id"], "left_semi")
         offers = offers.join(people, ["variant_id", "unified_id"], "left_semi")
-    out = (out.join(lifetime, VKEY, "left")
-           .join(offers, ["variant_id", "unified_id"], "left")
-           .fillna({"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0}))
+    out = null_to(out.join(lifetime, VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
+                  {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
     return out.select("variant_id", *FACT_COLUMNS)
 
 

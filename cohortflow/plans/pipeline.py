@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
+from cohortflow.functions.columns import null_to
 from cohortflow.operators import enrolment as E
 from cohortflow.operators import measures as M
 from cohortflow.operators import subscriptions as SUB
@@ -115,9 +116,8 @@ class Run:
         lifetime = SUB.lifetime_revenue(SUB.charge_history(events), folded)
         if people is not None:
             kept = kept.join(people, ["variant_id", "unified_id"], "left_semi")
-        out = (kept.join(lifetime, SUB.VKEY, "left")
-               .join(offers, ["variant_id", "unified_id"], "left")
-               .fillna({"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0}))
+        out = null_to(kept.join(lifetime, SUB.VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
+                      {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
         return out.select("variant_id", *SUB.FACT_COLUMNS)
 
     # ---- measures -------------------------------------------------------
