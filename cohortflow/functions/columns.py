@@ -123,3 +123,13 @@ def null_to(df, defaults: dict):
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+def join_null_safe(left, right, keys: list[str], how: str = "inner"):
+    """Join on ``keys`` treating null as a value (subscription keys may be null)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
-from cohortflow.functions.columns import (epoch_or_zero, intro_adjusted, null_to, one_time_purchase, store_share,
-                                          upgrade_credit)
+from cohortflow.functions.columns import (epoch_or_zero, intro_adjusted, join_null_safe, null_to, one_time_purchase,
+                                          store_share, upgrade_credit)
 
 KEY = ["subscription_id", "product_code"]
 VKEY = ["variant_id", *KEY]
@@ -55,20 +55,12 @@ def _with_variant(events: DataFrame) -> DataFrame:
     return events if "variant_id" in events.columns else events.withColumn("variant_id", F.lit(0))
 
 
-def fold(events: DataFrame) -> DataFrame:
-    """Fold lifecycle events into one row per (variant_id, subscription_id, product_code).
-
-    Columns: the lifecycle columns plus revenue, refund_revenue, upgrade_dt and
-    upgrade_revenue. Empty conditional aggregates give 0 or '' as the log's
-    consumers expect; ``subscribed_date`` (the date of the first 'Subscribed'
-    event, 1970-01-01 when none) is kept for the keep rule and lifetime revenue.
-    """
-    ev = _with_variant(events)
-    e = F.col("event")
+def _first_of_each_kind(e):
+    """Aggregates of one group: the earliest event of each lifecycle kind, with its attributes."""
     sub_attrs = F.struct(
         "datetime", "platform", "trial", "funnel_source", "product_id", "user_id", "unified_id",
         "payment_account_id", "service_name", "duration_count", "datetime_next_billing")
-    agg = ev.groupBy(*VKEY).agg(
+    return [
         F.min(F.when(e == "Subscribed", sub_attrs)).alias("s"),
         F.min(F.when(e == "Charged", F.struct("datetime", "usd_price"))).alias("c"),
         F.min(F.when(e == "Canceled", F.col("datetime"))).alias("cancel_ts"),
@@ -76,8 +68,19 @@ def fold(events: DataFrame) -> DataFrame:
                      F.struct("datetime", intro_adjusted("product_id", "usd_price").alias("price")))).alias("r"),
         F.min(F.when(e.isin("Upgrade", "Crossgrade"),
                      F.struct("datetime", upgrade_credit().alias("credit")))).alias("u"),
-    )
+    ]
+
+
+FIRSTS = ["s", "c", "cancel_ts", "r", "u"]
+
+
+def lifecycle_columns(keys: list[str]) -> list:
+    """Lifecycle columns from the earliest-of-each-kind structs (s, c, cancel_ts, r, u).
 
+    Empty conditional aggregates give 0 or '' as the lifecycle's consumers expect;
+    ``subscribed_date`` (the date of the first 'Subscribed' event, 1970-01-01 when none)
+    is kept for the keep rule and lifetime revenue.
+    """
     def s(f: str):
         return F.col(f"s.{f}")
 
@@ -89,8 +92,8 @@ def fold(events: DataFrame) -> DataFrame:
     duration = F.coalesce(s("duration_count"), F.lit(0))
     product_id = F.coalesce(s("product_id"), F.lit(""))
     share = store_share(platform)
-    return agg.select(
-        *VKEY,
+    return [
+        *keys,
         epoch_or_zero(s("datetime")).alias("subscribed_dt"),
         epoch_or_zero(F.col("c.datetime")).alias("charge_dt"),
         epoch_or_zero(F.col("cancel_ts")).alias("cancel_dt"),
@@ -113,7 +116,46 @@ def fold(events: DataFrame) -> DataFrame:
         F.coalesce(F.to_date(s("datetime")), F.lit(_dt.date(1970, 1, 1))).alias("subscribed_date"),
         F.col("c").isNotNull().alias("has_charge"),
         F.col("u").isNotNull().alias("has_upgrade"),
-    )
+    ]
+
+
+def fold(events: DataFrame) -> DataFrame:
+    """Fold lifecycle events into one row per (variant_id, subscription_id, product_code)."""
+    ev = _with_variant(events)
+    agg = ev.groupBy(*VKEY).agg(*_first_of_each_kind(F.col("event")))
+    return agg.select(*lifecycle_columns(VKEY))
+
+
+def suffix_folds(events: DataFrame, group: str = "swf_class") -> DataFrame:
+    """Per (group, subscription key, event date): the fold of every event on or after that date.
+
+    Events are first reduced to one row per key and date; a running minimum from the
+    latest date backwards then gives, on each date's row, the fold a scan starting on
+    that date would produce. ``prev_date`` is the key's previous event date, so the
+    row serves every scan start in (prev_date, date].
+    """
+    daily = events.groupBy(group, *KEY, "date").agg(*_first_of_each_kind(F.col("event")))
+    back = (Window.partitionBy(group, *KEY).orderBy(F.desc("date"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fwd = Window.partitionBy(group, *KEY).orderBy("date")
+    return daily.select(group, *KEY, "date", F.lag("date").over(fwd).alias("prev_date"),
+                        *[F.min(c).over(back).alias(c) for c in FIRSTS])
+
+
+def variant_lifecycles(suffix: DataFrame, variants: DataFrame, group: str = "swf_class") -> DataFrame:
+    """Lifecycle rows of each variant whose scan starts at ``lower_date``, kept up to ``upper_date``.
+
+    Each suffix row pairs with the variants whose scan start falls in (prev_date, date] and
+    whose end date reaches its first subscription, so the broadcast range join yields just
+    the kept (variant, subscription) pairs instead of one copy of the log per variant.
+    """
+    v = F.broadcast(variants)
+    cond = ((suffix[group] == v[group]) & (v["lower_date"] <= suffix["date"])
+            & (suffix["prev_date"].isNull() | (suffix["prev_date"] < v["lower_date"]))
+            & (F.to_date(suffix["s.datetime"]) <= v["upper_date"]))
+    pairs = suffix.where(F.col("s").isNotNull()).join(v, cond)
+    return pairs.select(*lifecycle_columns(["variant_id", *KEY]), "lower_date", "upper_date", "shf_id",
+                        suffix[group].alias(group))
 
 
 def charge_history(events: DataFrame) -> DataFrame:
@@ -138,12 +180,35 @@ def lifetime_revenue(charges: DataFrame, folded: DataFrame) -> DataFrame:
     share = (F.when(p.contains("ios") & first_year, F.lit(S.IOS_FIRST_YEAR_SHARE))
              .when(p.contains("ios") | p.contains("and"), F.lit(S.STORE_SHARE))
              .otherwise(F.lit(1.0)))
-    return (charges.join(base, VKEY, "left")
+    return (join_null_safe(charges, base, VKEY, "left")
             .withColumn("platform", F.coalesce("platform", F.lit("")))
             .withColumn("subscribed_date", F.coalesce("subscribed_date", F.lit(_dt.date(1970, 1, 1))))
             .groupBy(*VKEY).agg(F.sum(F.col("price") * share).alias("lifetime_revenue")))
 
 
+def variant_lifetime_revenue(kept: DataFrame, charges: DataFrame, group: str = "swf_class") -> DataFrame:
+    """Lifetime revenue of each kept (variant, subscription) over its own scan's charges.
+
+    ``charges`` are Charged rows (group, key, date, datetime, price). Each pair sees the
+    charges on or after its scan start and drops a charge dated like the one before it.
+    """
+    base = kept.select("variant_id", group, *KEY, "platform", "subscribed_date", "lower_date")
+    ch = charges.select(group, *[F.col(k).alias(f"_c_{k}") for k in KEY], "date", "datetime", "price")
+    cond = (base[group] == ch[group])
+    for k in KEY:
+        cond = cond & base[k].eqNullSafe(ch[f"_c_{k}"])
+    joined = base.join(ch, cond).drop(ch[group]).where(F.col("date") >= F.col("lower_date"))
+    w = Window.partitionBy("variant_id", *KEY).orderBy("datetime", "price")
+    kept_charges = (joined.withColumn("_prev", F.lag("date").over(w))
+                    .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("date"))))
+    p = F.lower(F.col("platform"))
+    first_year = (F.col("date") >= F.col("subscribed_date")) & (F.col("date") < F.add_months("subscribed_date", 12))
+    share = (F.when(p.contains("ios") & first_year, F.lit(S.IOS_FIRST_YEAR_SHARE))
+             .when(p.contains("ios") | p.contains("and"), F.lit(S.STORE_SHARE))
+             .otherwise(F.lit(1.0)))
+    return kept_charges.groupBy("variant_id", *KEY).agg(F.sum(F.col("price") * share).alias("lifetime_revenue"))
+
+
 def keep_lifecycles(folded: DataFrame, lower_date, upper_date, shf_ok=None) -> DataFrame:
     """Lifecycles subscribed within [lower, upper], outside e-mail funnels, passing ``shf``."""
     cond = (F.col("subscribed_date").between(lower_date, upper_date)
@@ -185,7 +250,7 @@ def subscription_facts(events: DataFrame, lower_date, upper_date, shf_ok=None,
     if people is not None:
         out = out.join(people, ["variant_id", "unified_id"], "left_semi")
         offers = offers.join(people, ["variant_id", "unified_id"], "left_semi")
-    out = null_to(out.join(lifetime, VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
+    out = null_to(join_null_safe(out, lifetime, VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
                   {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
     return out.select("variant_id", *FACT_COLUMNS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
-from cohortflow.functions.columns import null_to
+from cohortflow.functions.columns import join_null_safe, null_to
 from cohortflow.operators import enrolment as E
 from cohortflow.operators import measures as M
 from cohortflow.operators import subscriptions as SUB
@@ -85,38 +85,50 @@ class Run:
 
     # ---- subscriptions --------------------------------------------------
     def billing_events(self) -> DataFrame:
-        """Lifecycle billing events of every variant, tagged with variant_id."""
+        """Lifecycle billing events from the earliest look-back start, tagged with ``swf_class``.
+
+        A segment's billing predicate selects rows, so each distinct predicate gets its own
+        class (a copy of the rows passing it); variants without one share class -1.
+        """
         events = SUB.lifecycle_events(self.tables.subscription_events)
-        variants = self.plan.variants
         lowest = self.plan.billing_lower_date()
         if lowest is None:
-            return events.limit(0).withColumn("variant_id", F.lit(0))
+            return events.limit(0).withColumn("swf_class", F.lit(-1))
         events = events.where(F.col("date") >= F.lit(lowest))
-        swf = self.plan.predicate("swf")
-        if len(variants) == 1:
-            vid, lower, _, swf_id, _ = variants[0]
-            return (events.where(F.col("date") >= F.lit(lower))
-                    .withColumn("swf_id", F.lit(swf_id).cast("int")).where(swf)
-                    .drop("swf_id").withColumn("variant_id", F.lit(vid)))
-        # One copy of an event per variant whose look-back reaches it: a broadcast
-        # range join against a catalog-sized table of variants.
-        vf = F.broadcast(self.plan.variants_frame(self.spark).select("variant_id", "lower_date", "swf_id"))
-        return (events.join(vf, F.col("date") >= F.col("lower_date"))
-                .where(swf).drop("lower_date", "swf_id"))
+        classes = sorted({v[3] if v[3] is not None else -1 for v in self.plan.variants})
+        parts = []
+        for cls in classes:
+            if cls == -1:
+                parts.append(events.withColumn("swf_class", F.lit(-1)))
+            else:
+                ok = F.coalesce(F.expr(self.plan.predicates["swf"][cls]).cast("boolean"), F.lit(False))
+                parts.append(events.where(ok).withColumn("swf_class", F.lit(cls)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def subscription_facts(self, people: DataFrame | None = None) -> DataFrame:
-        """Kept subscription facts per variant, optionally only for the given people."""
+        """Kept subscription facts per variant, optionally only for the given people.
+
+        Billing events fold once per key and date into suffix folds; each variant then
+        picks, per subscription, the suffix row that starts at its own look-back date.
+        """
         events = self.billing_events()
-        folded = SUB.fold(events)
-        vf = F.broadcast(self.plan.variants_frame(self.spark))
-        folded = folded.join(vf, "variant_id")
-        kept = SUB.keep_lifecycles(folded, F.col("lower_date"), F.col("upper_date"), self.plan.predicate("shf"))
-        kept = kept.drop("lower_date", "upper_date", "swf_id", "shf_id")
+        variants = self.plan.variants_frame(self.spark).withColumn("swf_class", F.coalesce("swf_id", F.lit(-1)))
+        life = SUB.variant_lifecycles(SUB.suffix_folds(events), variants.drop("swf_id", "shf_id")
+                                      .join(variants.select("variant_id", "shf_id"), "variant_id"))
+        kept = life.where(~F.lower(F.col("funnel_source")).contains("email") & self.plan.predicate("shf"))
         offers = SUB.instant_offer_counts(kept)
-        lifetime = SUB.lifetime_revenue(SUB.charge_history(events), folded)
+        charges = (events.where(F.col("event") == "Charged")
+                   .select("swf_class", *SUB.KEY, "date", "datetime",
+                           SUB.intro_adjusted("product_id", "usd_price").alias("price")))
         if people is not None:
             kept = kept.join(people, ["variant_id", "unified_id"], "left_semi")
-        out = null_to(kept.join(lifetime, SUB.VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
+            offers = offers.join(people, ["variant_id", "unified_id"], "left_semi")
+        lifetime = SUB.variant_lifetime_revenue(kept, charges)
+        out = null_to(join_null_safe(kept, lifetime, SUB.VKEY, "left")
+                      .join(offers, ["variant_id", "unified_id"], "left"),
                       {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
         return out.select("variant_id", *SUB.FACT_COLUMNS)
 
