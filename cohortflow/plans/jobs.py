@@ -577,7 +577,7 @@ def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
             part = (spark.read.parquet(stage).where((F.col("exp_id") == sc.exp_id) & (F.col("client") == sc.client)
                                                     & (F.col("segment") == sc.segment)))
             ST.replace_scope(part, os.path.join(root, table), sc.exp_id, sc.client, sc.segment)
-    return spark.read.parquet(os.path.join(root, "exp_results"))
+    return ST.read_scope_table(spark, os.path.join(root, "exp_results"))
 
 
 def _report(spark, t: Tables, exp_ids: list[int], settings: Settings, root: str, rejects: DataFrame | None):
@@ -638,7 +638,7 @@ def cumulative_daily(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHI
     long.write.mode("errorifexists").parquet(stage)
     table = os.path.join(root, "exp_stats")
     ST.replace_scope(spark.read.parquet(stage), table, exp_id, client, S.DEFAULT_SEGMENT)
-    return (spark.read.parquet(table)
+    return (ST.read_scope_table(spark, table)
             .where((F.col("exp_id") == exp_id) & (F.col("client") == client) & (F.col("segment") == S.DEFAULT_SEGMENT))
             .select(*M.SCOPE, "dt", "variation", "metric", "value"))
 
