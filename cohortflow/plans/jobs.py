@@ -569,12 +569,13 @@ def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
     long = to_long(wide, M.MEASURES, [*M.SCOPE, "dt", "variation"]).withColumn("month", F.date_format("dt", "yyyyMM"))
     results = (run.significance(wide).withColumn("month", F.date_format("dt", "yyyyMM")))
     stage_long, stage_res = os.path.join(root, "stage-cumulative"), os.path.join(root, "stage-results")
+    results = ST.conform_output(results)
     long.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_long)
-    ST.conform_output(results).write.mode("errorifexists").partitionBy("exp_id", "client", "segment") \
-        .parquet(stage_res)
+    results.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_res)
+    schemas = {stage_long: long.schema, stage_res: results.schema}
     for sc in run.plan.scopes:
         for stage, table in ((stage_long, "exp_stats"), (stage_res, "exp_results")):
-            part = (spark.read.parquet(stage).where((F.col("exp_id") == sc.exp_id) & (F.col("client") == sc.client)
+            part = (spark.read.schema(schemas[stage]).parquet(stage).where((F.col("exp_id") == sc.exp_id) & (F.col("client") == sc.client)
                                                     & (F.col("segment") == sc.segment)))
             ST.replace_scope(part, os.path.join(root, table), sc.exp_id, sc.client, sc.segment)
     return ST.read_scope_table(spark, os.path.join(root, "exp_results"))
@@ -637,7 +638,7 @@ def cumulative_daily(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHI
     stage = os.path.join(root, "stage")
     long.write.mode("errorifexists").parquet(stage)
     table = os.path.join(root, "exp_stats")
-    ST.replace_scope(spark.read.parquet(stage), table, exp_id, client, S.DEFAULT_SEGMENT)
+    ST.replace_scope(spark.read.schema(long.schema).parquet(stage), table, exp_id, client, S.DEFAULT_SEGMENT)
     return (ST.read_scope_table(spark, table)
             .where((F.col("exp_id") == exp_id) & (F.col("client") == client) & (F.col("segment") == S.DEFAULT_SEGMENT))
             .select(*M.SCOPE, "dt", "variation", "metric", "value"))

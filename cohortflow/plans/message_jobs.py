@@ -133,4 +133,4 @@ def message_catchup(spark, base_dir) -> DataFrame:
                        .otherwise(F.lit(0)).cast("long")))
     backlog_path = os.path.join(run, "backlog")
     out.write.mode("errorifexists").parquet(backlog_path)
-    return spark.read.parquet(backlog_path).orderBy("message_dt", "channel_id", "message_ts")
+    return spark.read.schema(out.schema).parquet(backlog_path).orderBy("message_dt", "channel_id", "message_ts")

@@ -153,7 +153,7 @@ def stream_hourly_subscriptions(spark, base_dir, settings: Settings = S.DEFAULTS
     end = settings.as_of_epoch
     if not ST.exists(spark, path):
         return spark.createDataFrame([], "dt timestamp, platform string, subscription_cnt bigint")
-    return (spark.read.parquet(path)
+    return (spark.read.schema("hour timestamp, platform string, subscription_cnt bigint, day date").parquet(path)
             .where(F.unix_seconds("hour") + 3600 <= F.lit(end))
             .select(F.col("hour").alias("dt"), "platform", F.col("subscription_cnt").cast("long")))
 
