@@ -573,11 +573,12 @@ def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
     long.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_long)
     results.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_res)
     schemas = {stage_long: long.schema, stage_res: results.schema}
-    for sc in run.plan.scopes:
+    # Every scope of each experiment was recomputed, so one overwrite per experiment
+    # replaces all of its scopes' months.
+    for exp_id in sorted({sc.exp_id for sc in run.plan.scopes}):
         for stage, table in ((stage_long, "exp_stats"), (stage_res, "exp_results")):
-            part = (spark.read.schema(schemas[stage]).parquet(stage).where((F.col("exp_id") == sc.exp_id) & (F.col("client") == sc.client)
-                                                    & (F.col("segment") == sc.segment)))
-            ST.replace_scope(part, os.path.join(root, table), sc.exp_id, sc.client, sc.segment)
+            part = spark.read.schema(schemas[stage]).parquet(stage).where(F.col("exp_id") == exp_id)
+            ST.replace_experiment(part, os.path.join(root, table), exp_id)
     return ST.read_scope_table(spark, os.path.join(root, "exp_results"))
 
 

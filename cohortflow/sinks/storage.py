@@ -89,6 +89,27 @@ def replace_scope(df: DataFrame, path: str, exp_id: int, client: str, segment: s
     spark.catalog.dropTempView(view)
 
 
+def replace_experiment(df: DataFrame, path: str, exp_id: int) -> None:
+    """Replace every scope and month of one experiment with ``df``'s rows (all its scopes).
+
+    Used when a run recomputes all of an experiment's scopes: one static-partition
+    overwrite on ``exp_id`` clears stale months of every scope in a single job.
+    """
+    spark = df.sparkSession
+    data_cols = [c for c in df.columns if c not in ("exp_id", "client", "segment", "month")]
+    types = dict(df.dtypes)
+    name = _table_name(path)
+    cols_ddl = ", ".join(f"`{c}` {types[c]}" for c in data_cols)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols_ddl}, exp_id bigint, client string, segment string, "
+              f"month string) USING parquet PARTITIONED BY (exp_id, client, segment, month) LOCATION '{path}'")
+    view = f"{name}_incoming"
+    df.select(*data_cols, "client", "segment", "month").createOrReplaceTempView(view)
+    with _static_overwrite(spark):
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (exp_id={int(exp_id)}, client, segment, month) "
+                  f"SELECT {', '.join('`%s`' % c for c in data_cols)}, client, segment, month FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 class _static_overwrite:
     def __init__(self, spark: SparkSession):
         self.spark = spark

@@ -48,3 +48,14 @@ def test_export_csv_round_trip(spark):
     back = spark.read.option("header", True).schema("dt date, variation int, members long").csv(
         os.path.join(root, "daily", "client=NXT_IOS", "segment=Total"))
     assert sorted(tuple(r) for r in back.collect()) == [(dt.date(2026, 1, 1), 1, 3), (dt.date(2026, 1, 1), 2, 4)]
+
+
+def test_replace_experiment_clears_every_scope_of_it(spark):
+    path = os.path.join(ST.new_run_dir(spark, "test-replace-exp"), "results")
+    a, a2, b = (1, "NXT_IOS", "Total"), (1, "NXT_ANDROID", "Total"), (2, "NXT_IOS", "Total")
+    ST.replace_scope(_rows(spark, a, ["202603"]), path, *a)
+    ST.replace_scope(_rows(spark, a2, ["202604"]), path, *a2)
+    ST.replace_scope(_rows(spark, b, ["202603"]), path, *b)
+    ST.replace_experiment(_rows(spark, a, ["202605"]), path, 1)
+    got = sorted((r.exp_id, r.client, r.month) for r in ST.read_scope_table(spark, path).collect())
+    assert got == [(1, "NXT_IOS", "202605"), (2, "NXT_IOS", "202603")]
