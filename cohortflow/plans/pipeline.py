@@ -30,14 +30,20 @@ from cohortflow.sources.tables import Tables
 SCOPE = ["exp_id", "client", "segment"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by checkpointing it to the session's shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df``: write it once as Parquet under the shared checkpoint folder.
 
-    Without a checkpoint folder the plan is returned as it is (correct, only recomputed).
+    A written table is computed once (a reliable ``checkpoint`` of an unpersisted plan
+    computes it twice) and survives lost executors. Without a checkpoint folder the plan
+    is returned as it is (correct, only recomputed).
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return df
+    from cohortflow.sinks.storage import new_run_dir
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -145,10 +151,10 @@ class Run:
         Every daily measure branch reads these rows; materialising them means the event
         and billing logs are scanned once, not once per branch.
         """
-        return materialize(M.with_flags(self.attributed(enrolled), self.settings))
+        return materialize(M.with_flags(self.attributed(enrolled), self.settings), "flags")
 
     def daily_metrics(self, enrolled: DataFrame | None = None) -> DataFrame:
-        return materialize(M.daily_measures(self.flags(enrolled), self.settings))
+        return materialize(M.daily_measures(self.flags(enrolled), self.settings), "daily")
 
     def cross_device_metrics(self, enrolled: DataFrame | None = None) -> DataFrame:
         enrolled = self.enrolments() if enrolled is None else enrolled
