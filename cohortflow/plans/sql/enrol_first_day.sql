@@ -20,7 +20,7 @@ WITH w AS (
                          cn := country IS NOT NULL, c := country, a := auth)) AS f
   FROM ev WHERE variation > 0 GROUP BY ALL
 ), daily AS (
-  SELECT * FROM g WHERE f.t::DATE = dt
+  SELECT * FROM g WHERE timezone('UTC', f.t)::DATE = dt
 )
 SELECT 3056::BIGINT AS exp_id, 'NXT_IOS' AS client, 'Total' AS segment, unified_id, variation,
        floor(epoch(f.t))::BIGINT AS exp_start_dt, f.r AS rights, f.u AS user_id, f.p AS payment_account_id,

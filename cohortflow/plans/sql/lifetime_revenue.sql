@@ -18,8 +18,8 @@ WITH ev AS (
 )
 SELECT k.subscription_id, k.product_code,
   sum(k.price * CASE
-      WHEN lower(coalesce(s.f.p, '')) LIKE '%ios%' AND k.date >= coalesce(s.f.t::DATE, DATE '1970-01-01')
-           AND k.date < coalesce(s.f.t::DATE, DATE '1970-01-01') + INTERVAL 1 YEAR THEN 0.70
+      WHEN lower(coalesce(s.f.p, '')) LIKE '%ios%' AND k.date >= coalesce(timezone('UTC', s.f.t)::DATE, DATE '1970-01-01')
+           AND k.date < coalesce(timezone('UTC', s.f.t)::DATE, DATE '1970-01-01') + INTERVAL 1 YEAR THEN 0.70
       WHEN lower(coalesce(s.f.p, '')) LIKE '%ios%' OR lower(coalesce(s.f.p, '')) LIKE '%and%' THEN 0.85
       ELSE 1.0 END) AS lifetime_revenue
 FROM kept k LEFT JOIN s ON k.subscription_id IS NOT DISTINCT FROM s.subscription_id

@@ -34,5 +34,5 @@ SELECT *,
   CASE WHEN (duration_count = 0 AND service_name = '' AND trial = 0) OR starts_with(product_id, 'onetime')
             OR ends_with(product_id, '|paid_trial') THEN 1 ELSE 0 END AS is_otp
 FROM rows
-WHERE to_timestamp(subscribed_dt)::DATE BETWEEN DATE '2026-02-26' AND DATE '2026-04-21'
+WHERE timezone('UTC', to_timestamp(subscribed_dt))::DATE BETWEEN DATE '2026-02-26' AND DATE '2026-04-21'
   AND lower(funnel_source) NOT LIKE '%email%'

@@ -35,12 +35,12 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     if isinstance(v, bool):
         return int(v)
     return v

@@ -11,7 +11,11 @@ from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 SQL = reference_sql()
 
 
+ALIASES = {"densify_daily": "densify_daily_job"}
+
+
 def job(name):
+    name = ALIASES.get(name, name)
     for module in (jobs, message_jobs, report_jobs):
         if hasattr(module, name):
             return getattr(module, name)
