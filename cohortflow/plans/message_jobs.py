@@ -130,7 +130,9 @@ def message_catchup(spark, base_dir) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_context")))
     out = (backlog.join(labels, MSG.KEY, "left").join(sizes, MSG.KEY, "left")
            .withColumn("n_context", F.when(F.col("label") == "agent", F.coalesce("n_context", F.lit(0)))
-                       .otherwise(F.lit(0)).cast("long")))
+                       .otherwise(F.lit(0)).cast("long"))
+           .select("channel_id", "channel_type", "thread_ts", "message_ts", "message_dt", "user_id", "user_name",
+                   "text", "label", "arg", "n_context"))
     backlog_path = os.path.join(run, "backlog")
     out.write.mode("errorifexists").parquet(backlog_path)
     return spark.read.schema(out.schema).parquet(backlog_path).orderBy("message_dt", "channel_id", "message_ts")
