@@ -54,18 +54,19 @@ _FACT_DEFAULTS = {
 
 
 def attribute_subscriptions(enrolments: DataFrame, facts: DataFrame, by: str = "unified_id") -> DataFrame:
-    """Left-join distinct enrolment rows to distinct subscription facts of their variant.
+    """Left-join enrolment rows to the subscription facts of their variant.
 
     ``enrolments`` carry exp_id, client, segment, variant_id, unified_id, variation,
-    exp_start_dt and payment_account_id; ``facts`` carry variant_id and the fact columns.
+    exp_start_dt and payment_account_id, one row per (scope, person, variation);
+    ``facts`` carry variant_id and the fact columns, one row per (variant, subscription
+    key). Both are distinct by construction, so no de-duplicating shuffle is needed.
     Id 0 never enrols, so the facts' id-0 rows are dropped before the shuffle.
     An unmatched enrolment keeps one row of defaults ('' and 0).
     """
-    left = (enrolments.select(*SCOPE, "variant_id", "unified_id", "variation", "exp_start_dt",
-                              F.col("payment_account_id").alias("enrol_account_id"))
-            .distinct())
+    left = enrolments.select(*SCOPE, "variant_id", "unified_id", "variation", "exp_start_dt",
+                             F.col("payment_account_id").alias("enrol_account_id"))
     right = (facts.where(F.col("unified_id") > 0).drop("user_id", "payment_account_id")
-             .withColumn("matched", F.lit(True)).distinct())
+             .withColumn("matched", F.lit(True)))
     joined = left.join(right, ["variant_id", by], "left")
     fills = {k: v for k, v in _FACT_DEFAULTS.items() if k in joined.columns}
     return (null_to(joined, {**fills, "matched": False})
