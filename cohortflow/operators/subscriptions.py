@@ -158,6 +158,25 @@ def variant_lifecycles(suffix: DataFrame, variants: DataFrame, group: str = "swf
                         suffix[group].alias(group))
 
 
+def dedup_charges(charges: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop a charge whose date equals the date of the charge before it, per key.
+
+    Order is (datetime, price, date). The order-dependent step runs per key and hour,
+    so a key holding a large share of all charges is spread over many tasks: inside an
+    hour a ``lag`` finds the predecessor, and the first charge of an hour takes the
+    previous hour's last charge, found from one small row per key and hour.
+    """
+    b = charges.withColumn("_h", F.date_trunc("hour", "datetime"))
+    w = Window.partitionBy(*keys, "_h").orderBy("datetime", "price", "date")
+    b = b.withColumn("_prev", F.lag("date").over(w)).withColumn("_rn", F.row_number().over(w))
+    last = b.groupBy(*keys, "_h").agg(F.max(F.struct("datetime", "price", "date")).alias("_last"))
+    per_key = Window.partitionBy(*keys).orderBy("_h")
+    before = last.select(*keys, "_h", F.lag(F.col("_last.date")).over(per_key).alias("_prev_hour"))
+    b = join_null_safe(b, before, [*keys, "_h"], "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_hour")).otherwise(F.col("_prev"))
+    return b.where(prev.isNull() | (prev != F.col("date"))).drop("_h", "_prev", "_rn", "_prev_hour")
+
+
 def charge_history(events: DataFrame) -> DataFrame:
     """Charged rows per subscription with at most one charge per calendar date.
 
@@ -166,10 +185,7 @@ def charge_history(events: DataFrame) -> DataFrame:
     """
     ev = _with_variant(events).where(F.col("event") == "Charged")
     ev = ev.select(*VKEY, "date", "datetime", intro_adjusted("product_id", "usd_price").alias("price"))
-    w = Window.partitionBy(*VKEY).orderBy("datetime", "price")
-    return (ev.withColumn("_prev", F.lag("date").over(w))
-            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("date")))
-            .drop("_prev"))
+    return dedup_charges(ev, VKEY)
 
 
 def lifetime_revenue(charges: DataFrame, folded: DataFrame) -> DataFrame:
@@ -197,10 +213,9 @@ def variant_lifetime_revenue(kept: DataFrame, charges: DataFrame, group: str = "
     cond = (base[group] == ch[group])
     for k in KEY:
         cond = cond & base[k].eqNullSafe(ch[f"_c_{k}"])
-    joined = base.join(ch, cond).drop(ch[group]).where(F.col("date") >= F.col("lower_date"))
-    w = Window.partitionBy("variant_id", *KEY).orderBy("datetime", "price")
-    kept_charges = (joined.withColumn("_prev", F.lag("date").over(w))
-                    .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("date"))))
+    joined = (base.join(ch, cond).drop(ch[group]).drop(*[f"_c_{k}" for k in KEY])
+              .where(F.col("date") >= F.col("lower_date")))
+    kept_charges = dedup_charges(joined, ["variant_id", *KEY])
     p = F.lower(F.col("platform"))
     first_year = (F.col("date") >= F.col("subscribed_date")) & (F.col("date") < F.add_months("subscribed_date", 12))
     share = (F.when(p.contains("ios") & first_year, F.lit(S.IOS_FIRST_YEAR_SHARE))

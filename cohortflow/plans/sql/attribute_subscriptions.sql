@@ -50,7 +50,7 @@ WITH ev AS (
   FROM ev WHERE event = 'Charged'
 ), dedup AS (
   SELECT * FROM (
-    SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price) AS prev
+    SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price, date) AS prev
     FROM charges) WHERE prev IS NULL OR prev <> date
 ), lifetime AS (
   SELECT d.subscription_id, d.product_code,

@@ -6,9 +6,9 @@ WITH charges AS (
   FROM subscription_events WHERE event = 'Charged'
 ), kept AS (
   SELECT * FROM (
-    SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price) AS prev
+    SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price, date) AS prev
     FROM charges) WHERE prev IS NULL OR prev <> date
 )
 SELECT subscription_id, product_code,
-       list(struct_pack(date := date, price := price) ORDER BY datetime, price) AS charges
+       list(struct_pack(date := date, price := price) ORDER BY datetime, price, date) AS charges
 FROM kept GROUP BY ALL

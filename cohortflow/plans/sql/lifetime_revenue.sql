@@ -8,7 +8,7 @@ WITH ev AS (
          THEN usd_price * 19.99 / 39.99 ELSE usd_price END AS price
   FROM ev WHERE event = 'Charged'
 ), ordered AS (
-  SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price) AS prev
+  SELECT *, lag(date) OVER (PARTITION BY subscription_id, product_code ORDER BY datetime, price, date) AS prev
   FROM charges
 ), kept AS (
   SELECT * FROM ordered WHERE prev IS NULL OR prev <> date

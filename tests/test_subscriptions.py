@@ -84,3 +84,30 @@ def test_variant_suffix_fold_equals_one_scan_per_variant(spark):
             for c in SUB.FACT_COLUMNS:
                 a, b = have[sid][c], row[c]
                 assert (a == b) or (isinstance(a, float) and a == pytest.approx(b)), (lower, sid, c, a, b)
+
+
+def test_bucketed_charge_dedup_equals_sequential_rule(spark):
+    """Random charges (made up) around hour and day edges, checked against a plain Python loop."""
+    import random
+    rng = random.Random(7)
+    rows = []
+    for key in ["a", "b", None]:
+        t = dt.datetime(2026, 3, 1, 22, 0, tzinfo=dt.timezone.utc)
+        for _ in range(60):
+            t += dt.timedelta(minutes=rng.choice([0, 1, 7, 45, 61, 180]))
+            late = rng.random() < 0.2
+            date = (t + dt.timedelta(days=1)).date() if late else t.date()
+            rows.append((key, "p", date, t, rng.choice([1.0, 2.0])))
+    df = spark.createDataFrame(rows, "subscription_id string, product_code string, date date, datetime timestamp, "
+                                     "price double")
+    got = sorted((r.subscription_id or "", r.datetime, r.price, r.date)
+                 for r in SUB.dedup_charges(df, ["subscription_id", "product_code"]).collect())
+    want = []
+    for key in ["a", "b", None]:
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[3], r[4], r[2]))
+        prev = None
+        for r in seq:
+            if prev is None or prev != r[2]:
+                want.append((key or "", r[3].replace(tzinfo=None), r[4], r[2]))
+            prev = r[2]
+    assert got == sorted(want)
