@@ -198,3 +198,35 @@ def significance_table(cumulative: DataFrame, client: str | None = None, control
         (F.when(~ok, F.lit(0.0)).otherwise(diff + F.lit(z) * se) * k).alias("ci_high"),
         F.when(~ok, F.lit(1.0)).otherwise(normal_sf_two_sided(F.try_divide(diff, se))).alias("pvalue"),
         "numerator", "denominator", "variance", "distribution", "percentage")
+
+
+def chi_square_sf(stat, df) -> "F.Column":
+    """Upper tail of a chi-square distribution: Q(df / 2, stat / 2), the JVM's regularized gamma."""
+    q = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"),
+                        (df / 2.0).cast("double"), (stat / 2.0).cast("double"))
+    return F.when(stat.isNotNull() & (df > 0), q.cast("double"))
+
+
+def sample_ratio_check(enrolments: DataFrame, variations: DataFrame, alpha: float = 0.001) -> DataFrame:
+    """Whether each scope's enrolments split evenly over its configured variations.
+
+    ``variations`` holds (exp_id, variations). Variations without enrolments count as 0;
+    the chi-square test of equal shares flags a mismatch below ``alpha``.
+    """
+    scope = ["exp_id", "client", "segment"]
+    counts = enrolments.groupBy(*scope, "variation").agg(F.count(F.lit(1)).alias("n"))
+    scopes = enrolments.select(*scope).distinct().join(F.broadcast(variations), "exp_id")
+    grid = scopes.select(*scope, "variations", F.explode(F.sequence(F.lit(1), F.greatest("variations", F.lit(1))))
+                         .alias("variation"))
+    full = grid.join(counts, [*scope, "variation"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    per = full.groupBy(*scope, "variations").agg(
+        F.sum("n").alias("members"), F.min("n").alias("_min"), F.max("n").alias("_max"),
+        F.collect_list("n").alias("_ns"))
+    members = F.col("members").cast("double")
+    expected = members / F.col("variations")
+    chi2 = F.aggregate("_ns", F.lit(0.0), lambda acc, n: acc + F.pow(n - expected, 2) / expected)
+    p = chi_square_sf(chi2, F.col("variations") - 1)
+    return per.select(
+        *scope, "variations", F.col("members").cast("long").alias("members"),
+        F.try_divide(F.col("_min"), members).alias("min_share"), F.try_divide(F.col("_max"), members).alias("max_share"),
+        chi2.alias("chi2"), p.alias("pvalue"), F.coalesce(p < alpha, F.lit(False)).alias("mismatch"))

@@ -666,3 +666,12 @@ def export_csv(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Settings =
 def conform_output(spark, base_dir) -> DataFrame:
     from cohortflow.sinks import storage as ST
     return ST.conform_output(tables(spark, base_dir).subscription_events)
+
+
+def sample_ratio_check(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Per experiment scope, whether enrolments split evenly over the configured variations."""
+    t = tables(spark, base_dir)
+    run = _catalog_run(t, settings)
+    variations = t.experiments.where(F.col("product") == settings.product).select(
+        F.col("id").alias("exp_id"), "variations").distinct()
+    return T.sample_ratio_check(E.as_enrolments(run.enrolments()), variations)

@@ -83,3 +83,15 @@ def test_densify_fills_gaps_nan_and_null(spark):
     assert len(out) == 6
     assert out[(1, 1)] == (3, 0.0) and out[(3, 2)] == (0, 2.0) and out[(2, 1)] == (0, 0.0)
     assert densify_daily(daily.limit(0), ["members", "revenue"]).count() == 0
+
+
+def test_sample_ratio_check_against_closed_forms(spark):
+    from cohortflow.operators.significance import sample_ratio_check
+    rows = [(1, "NXT_IOS", "Total", i, 1) for i in range(60)] + [(1, "NXT_IOS", "Total", 100 + i, 2) for i in range(40)]
+    rows += [(2, "NXT_IOS", "Total", i, v) for i, v in enumerate([1] * 30 + [2] * 30)]   # variation 3 empty
+    enr = spark.createDataFrame(rows, "exp_id long, client string, segment string, unified_id long, variation int")
+    var = spark.createDataFrame([(1, 2), (2, 3)], "exp_id long, variations int")
+    got = {r.exp_id: r for r in sample_ratio_check(enr, var).collect()}
+    assert got[1].chi2 == pytest.approx(4.0) and got[1].pvalue == pytest.approx(math.erfc(math.sqrt(2.0)), rel=1e-9)
+    assert got[2].chi2 == pytest.approx(30.0) and got[2].pvalue == pytest.approx(math.exp(-15.0), rel=1e-9)
+    assert got[2].mismatch and not got[1].mismatch and got[2].min_share == 0.0
