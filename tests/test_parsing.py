@@ -77,3 +77,39 @@ def test_upgrade_credit_parsing(spark):
     df = spark.createDataFrame(rows, "param_keys array<string>, param_values array<string>")
     got = [r.c for r in df.select(upgrade_credit().alias("c")).collect()]
     assert got == [4.5, -2.25, 0.0, 0.0]
+
+
+def _python_segments(cfg):
+    """The segment rule written as a plain loop with Python's literal parser."""
+    import ast
+    fallback = {"Total": {"pro_rights": "All"}}
+    if cfg is None or "segments:" not in cfg:
+        return fallback
+    after = cfg[cfg.index("segments:") + len("segments:"):]
+    if "{" not in after:
+        return fallback
+    block, depth = after[after.index("{"):], 0
+    for i, ch in enumerate(block):
+        depth += (ch == "{") - (ch == "}")
+        if depth == 0:
+            block = block[:i + 1]
+            break
+    else:
+        return fallback
+    try:
+        value = ast.literal_eval(block)
+    except (ValueError, SyntaxError):
+        return fallback
+    if not isinstance(value, dict) or not all(isinstance(v, dict) for v in value.values()):
+        return fallback
+    return {k: {o: str(x) for o, x in v.items()} for k, v in value.items()}
+
+
+def test_segments_match_python_literals_on_every_configuration(spark, sf001):
+    from cohortflow.sources.tables import read_table
+    exps = read_table(spark, sf001, "experiments")
+    got = {}
+    for r in config_segments(exps).collect():
+        got.setdefault(r.id, {})[r.segment] = dict(r.options)
+    for r in exps.select("id", "configuration").collect():
+        assert got.get(r.id, {}) == _python_segments(r.configuration), r.id
