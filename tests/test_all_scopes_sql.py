@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cohortflow import settings as S
 from cohortflow.plans import jobs
 from cohortflow.plans.scopes import scopes_from_catalog
@@ -64,3 +66,52 @@ def test_all_scopes_enrolment_equals_per_scope_sql(spark, sf001):
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, (only_spark, only_duck)
     assert len(got) > 100
+
+
+def _scope_daily_sql(sc, lookback_days=15) -> str:
+    """The daily-measure SQL of one scope: facts under its dates and billing predicates, its enrolments."""
+    import datetime as dt
+    import os
+    from cohortflow.plans.reference_sql import SQL_DIR
+    text = open(os.path.join(SQL_DIR, "daily_metrics.sql"), encoding="utf-8").read()
+    facts = text[text.index("WITH ev AS"):text.index("\n, w AS (")]
+    tail = text[text.index(", joined AS ("):]
+    lower = sc.sub_start - dt.timedelta(days=lookback_days)
+    swf = f"coalesce(({sc.options['swf']}), false)" if "swf" in sc.options else "true"
+    shf = f"coalesce(({sc.options['shf']}), false)" if "shf" in sc.options else "true"
+    facts = facts.replace("WHERE date >= DATE '2026-02-26'", f"WHERE date >= DATE '{lower}' AND {swf}")
+    facts = facts.replace("BETWEEN DATE '2026-02-26' AND DATE '2026-04-21'",
+                          f"BETWEEN DATE '{lower}' AND DATE '{sc.sub_end}'")
+    facts = facts.replace("AND lower(funnel_source) NOT LIKE '%email%'",
+                          f"AND lower(funnel_source) NOT LIKE '%email%' AND {shf}")
+    enrol = _scope_sql(sc).strip()[1:-1]
+    enrol = re.sub(r"\b(ev|g|daily|seg) AS \(", r"s_\1 AS (", enrol)
+    enrol = re.sub(r"\bFROM (ev|g|daily|seg)\b", r"FROM s_\1", enrol)
+    enrol = enrol.replace("WITH ", ", ", 1)
+    cut = enrol.index(f"SELECT {sc.exp_id}::BIGINT AS exp_id")
+    body, final = enrol[:cut], enrol[cut:]
+    return (f"SELECT {sc.exp_id}::BIGINT AS exp_id, '{sc.client}' AS client, '{sc.segment}' AS segment, * FROM ("
+            + facts + body + ", enrolled AS (SELECT unified_id, variation, exp_start_dt, payment_account_id "
+            "AS enrol_account_id FROM (" + final + "))\n" + tail + ")")
+
+
+def test_all_scopes_daily_metrics_equal_per_scope_sql(spark, sf001):
+    from cohortflow.operators import measures as M
+    t = jobs.tables(spark, sf001)
+    scopes = [s for s in scopes_from_catalog(t.experiments, t.experiment_windows) if s.window_start is not None]
+    sample = ([s for s in scopes if s.options.get("swf") or s.options.get("shf")][:6]
+              + [s for s in scopes if s.client == S.WEB_CLIENT][-3:] + scopes[:6])
+    picked = list({(s.exp_id, s.client, s.segment): s for s in sample}.values())
+    df = jobs.all_scopes_daily_metrics(spark, sf001)
+    keys = {(s.exp_id, s.client, s.segment) for s in picked}
+    from pyspark.sql import functions as F
+    cond = None
+    for e, c, g in keys:
+        x = (F.col("exp_id") == e) & (F.col("client") == c) & (F.col("segment") == g)
+        cond = x if cond is None else cond | x
+    got = rows_of_spark(df.where(cond))
+    sql = "\nUNION ALL\n".join(_scope_daily_sql(s) for s in picked)
+    want = rows_of_duck(duck(sf001), sql, [*M.DAY, *M.MEASURES])
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)
+    assert len(got) > 20
