@@ -42,6 +42,16 @@ FIRST_SCHEMA = ("scope_id int, exp_id long, client string, segment string, dt da
                 "f struct<datetime:timestamp,rights:long,user_id:long,payment_account_id:long,country:string,auth:int>")
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (a short listing on the Spark driver)."""
+    if not ST.exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def enrolment_stream(spark: SparkSession, base_dir: str, root: str, exp_id: int, client: str,
                      settings: Settings = S.DEFAULTS, hold_days: int = 3,
                      max_files_per_trigger: int | None = None) -> str:
@@ -50,26 +60,39 @@ def enrolment_stream(spark: SparkSession, base_dir: str, root: str, exp_id: int,
     Each batch stores its partial first exposures (earliest event per day, person and
     variation) under its batch id. Days older than the newest day seen minus
     ``hold_days`` are closed: people not yet enrolled enrol on their first closed day.
-    Enrolled people are never revised. When the stream is drained every day is closed.
+    Enrolled people are never revised, so after each commit their partials are dropped:
+    the remaining candidates are written as a compacted generation, and later commits
+    read only the latest generation and newer batches. When the stream is drained every
+    day is closed.
     """
     t = _tables(spark, base_dir)
     run = single_scope_run(t, exp_id, client, settings)
     scopes = run.scopes()
     partial_path = os.path.join(root, "partials")
+    compact_path = os.path.join(root, "compacted")
     target = os.path.join(root, "enrolments")
     from cohortflow.plans.jobs import _enrolment_schema
     schema = _enrolment_schema()
     ST.create_if_absent(spark, target, schema, ST.SCOPE_PARTITIONS)
-
-    def commit(limit_day: _dt.date | None, tag: str) -> None:
-        parts = spark.read.schema(FIRST_SCHEMA).parquet(partial_path) if ST.exists(spark, partial_path) else None
+    keys = ["scope_id", "exp_id", "client", "segment", "dt", "unified_id", "variation"]
+
+    def live_partials() -> tuple[DataFrame | None, int]:
+        gens = sorted(int(n.split("=")[1]) for n in _children(spark, compact_path) if n.startswith("upto="))
+        upto = gens[-1] if gens else -1
+        paths = [os.path.join(compact_path, f"upto={upto}")] if gens else []
+        paths += [os.path.join(partial_path, n) for n in _children(spark, partial_path)
+                  if n.startswith("batch=") and int(n.split("=")[1]) > upto]
+        if not paths:
+            return None, upto
+        return spark.read.schema(FIRST_SCHEMA).parquet(*paths), upto
+
+    def commit(limit_day: _dt.date | None, tag: str, batch_id: int | None) -> None:
+        parts, _ = live_partials()
         if parts is None:
             return
-        keys = ["scope_id", "exp_id", "client", "segment", "dt", "unified_id", "variation"]
         merged = parts.groupBy(*keys).agg(F.min("f").alias("f"))
-        if limit_day is not None:
-            merged = merged.where(F.col("dt") <= F.lit(limit_day))
-        daily = (merged.where(F.to_date(F.col("f.datetime")) == F.col("dt"))
+        closed = merged if limit_day is None else merged.where(F.col("dt") <= F.lit(limit_day))
+        daily = (closed.where(F.to_date(F.col("f.datetime")) == F.col("dt"))
                  .select(*keys, F.unix_seconds("f.datetime").alias("exp_start_dt"), "f.rights", "f.user_id",
                          "f.payment_account_id", "f.country", "f.auth"))
         daily = E.daily_segment_filter(daily, run.plan, scopes)
@@ -79,21 +102,24 @@ def enrolment_stream(spark: SparkSession, base_dir: str, root: str, exp_id: int,
         (E.as_enrolments(fresh).withColumn("month", ST.month_of_epoch("exp_start_dt"))
          .write.mode("overwrite").parquet(staging))
         ST.append(spark.read.schema(schema).parquet(staging), target, ST.SCOPE_PARTITIONS)
+        if batch_id is not None:
+            enrolled = spark.read.schema(schema).parquet(target).select("exp_id", "client", "segment", "unified_id")
+            remaining = merged.join(enrolled.distinct(), ["exp_id", "client", "segment", "unified_id"], "left_anti")
+            remaining.write.mode("overwrite").parquet(os.path.join(compact_path, f"upto={batch_id}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = E.exposure_rows(batch, run.plan, scopes, E.APP, True, [client])
-        keys = ["scope_id", "exp_id", "client", "segment", "dt", "unified_id", "variation"]
         attrs = F.struct("datetime", "rights", "user_id", "payment_account_id", "country", "auth")
         part = rows.groupBy(*keys).agg(F.min(attrs).alias("f"))
         # Overwriting this batch's own folder makes a replayed batch idempotent.
         part.write.mode("overwrite").parquet(os.path.join(partial_path, f"batch={batch_id}"))
         newest = batch.agg(F.max("date")).first()[0]
         if newest is not None:
-            commit(newest - _dt.timedelta(days=hold_days), f"b{batch_id}")
+            commit(newest - _dt.timedelta(days=hold_days), f"b{batch_id}", batch_id)
 
     stream = read_stream(spark, base_dir, "app_events", max_files_per_trigger)
     _run_stream(stream, handle, os.path.join(root, "checkpoint"), f"enrolment_{exp_id}_{client}")
-    commit(None, "final")
+    commit(None, "final", None)
     return target
 
 

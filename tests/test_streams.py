@@ -71,3 +71,28 @@ def test_enrolment_stream_equals_first_day_rule(spark, sf001):
                                  hold_days=400, max_files_per_trigger=1)
     streamed = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
     assert streamed == sorted(tuple(r) for r in jobs.enrol_first_day(spark, sf001).collect())
+
+
+def test_enrolment_stream_commits_and_compacts_mid_stream(spark, sf001):
+    """With rows in time order, days close during the stream and the result still equals the batch rule."""
+    import pyarrow.compute as pc
+    dst = tempfile.mkdtemp(prefix="sorted-", dir="/tmp")
+    for t in TABLES:
+        if t != "app_events":
+            shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+    data = pq.read_table(os.path.join(sf001, "app_events.parquet"))
+    data = data.take(pc.sort_indices(data, sort_keys=[("datetime", "ascending")]))
+    data = data.filter(pc.equal(pc.cast(data["datetime"], "date32"), data["date"]))
+    folder = os.path.join(dst, "app_events.parquet")
+    os.makedirs(folder)
+    step = (data.num_rows + 3) // 4
+    for i in range(4):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(data.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    root = ST.new_run_dir(spark, "test-stream-compact")
+    target = SJ.enrolment_stream(spark, dst, root, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT,
+                                 hold_days=1, max_files_per_trigger=1)
+    assert os.listdir(os.path.join(root.replace("file:", "", 1), "compacted"))
+    streamed = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
+    assert streamed == sorted(tuple(r) for r in jobs.enrol_first_day(spark, dst).collect())
