@@ -41,15 +41,6 @@ def rights_digit(rights, position: int) -> Column:
     return (F.floor(col(rights) / F.lit(10 ** position)) % 10).cast("int")
 
 
-def rights_class_ok(digit: Column, class_name: str | None) -> Column:
-    """Whether an entitlement digit satisfies a named rights class (case-insensitive)."""
-    name = (class_name or "all").strip().lower()
-    if name not in S.RIGHTS_CLASSES:
-        raise ValueError(f"unknown rights class: {class_name!r}")
-    digits = S.RIGHTS_CLASSES[name]
-    return F.lit(True) if digits is None else digit.isin(*digits)
-
-
 def rights_class_digits(class_name: str | None) -> str:
     """Allowed digits of a class as a string ('' = any digit); raises on unknown names."""
     name = (class_name or "all").strip().lower()

@@ -105,10 +105,6 @@ def with_flags(rows: DataFrame, settings: Settings = S.DEFAULTS) -> DataFrame:
             .withColumn("ref", F.col("refund_dt").between(cdt, cdt + settings.refund_window_seconds)))
 
 
-def daily_flags(rows: DataFrame, settings: Settings = S.DEFAULTS) -> DataFrame:
-    return with_flags(rows, settings)
-
-
 def _conditions(settings: Settings) -> tuple[dict[str, Column], dict[str, Column]]:
     """Person-level (U) and subscription-level (K) conditions of the count measures."""
     c = F.col

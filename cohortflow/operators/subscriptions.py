@@ -268,7 +268,3 @@ def subscription_facts(events: DataFrame, lower_date, upper_date, shf_ok=None,
     out = null_to(join_null_safe(out, lifetime, VKEY, "left").join(offers, ["variant_id", "unified_id"], "left"),
                   {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
     return out.select("variant_id", *FACT_COLUMNS)
-
-
-def net_revenue(folded: DataFrame) -> DataFrame:
-    return folded.select(*KEY, "platform", "revenue", "refund_revenue")

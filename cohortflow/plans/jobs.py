@@ -41,11 +41,6 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
-def _scope_cols(df: DataFrame, exp_id: int, client: str, segment: str = S.DEFAULT_SEGMENT) -> DataFrame:
-    return df.select(F.lit(exp_id).cast("long").alias("exp_id"), F.lit(client).alias("client"),
-                     F.lit(segment).alias("segment"), "*")
-
-
 # ---------------------------------------------------------------- catalog
 def active_experiments(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
     return X.active_experiments(tables(spark, base_dir).experiments, settings)
@@ -473,14 +468,6 @@ def cumulative_wide(run: Run) -> DataFrame:
     return cumulative_table(densify_daily(daily, M.MEASURES, M.SCOPE), M.MEASURES, M.SCOPE)
 
 
-def scopes_for(t: Tables, exp_id: int, client: str, settings: Settings):
-    return scopes_for_experiment(t.experiments, t.experiment_windows, exp_id, [client], settings)
-
-
-def utc_day(c):
-    return utc_date(c)
-
-
 # ---------------------------------------------------------------- stored tables
 ENROLMENT_STORED = M.SCOPE + ["unified_id", "variation", "exp_start_dt", "rights", "user_id", "payment_account_id",
                               "country", "auth", "month"]

@@ -42,12 +42,6 @@ def month_of_epoch(c: str = "exp_start_dt"):
     return F.date_format(F.timestamp_seconds(F.col(c)), "yyyyMM")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str]) -> None:
     """Create an empty partitioned Parquet table at ``path`` unless one is there."""
     if not exists(spark, path):

@@ -80,10 +80,8 @@ def test_incremental_load_equals_one_shot_and_rerun_adds_nothing(spark, sf001):
 
 
 def test_interrupted_load_resumes_to_the_same_rows(spark, sf001):
-    import datetime as dt
     import os
     from cohortflow.plans.pipeline import single_scope_run
-    from cohortflow.settings import DEFAULTS
     from cohortflow.sinks import storage as ST
     t = jobs.tables(spark, sf001)
     run = single_scope_run(t, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT)

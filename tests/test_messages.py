@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from cohortflow.operators import messages as MSG
 from cohortflow.plans import message_jobs as MJ

@@ -7,7 +7,6 @@ import math
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow.operators.cumulative import cumulative_variance, densify_daily
 from cohortflow.operators.significance import effect_size, z_test, z_test_from_pvalue
