@@ -80,3 +80,27 @@ def test_significance_table_scaling(spark):
     assert r.ci_low < r.mean_diff < r.ci_high and 0 < r.pvalue < 0.1
     zero = rows[(1, "subscriber conversion", 3)]
     assert zero.mean_1 == 0.0 and zero.lift == pytest.approx(-100.0)
+
+
+def test_experiment_report_valid_and_invalid(spark):
+    # Made-up experiment 7001 (valid) and 7002 (start event 'xxx').
+    folder = build(spark, {
+        "experiments": [{}, dict(id=7002, experiment_event_start="xxx")],
+        "experiment_windows": [{}, dict(id=7002)],
+        "app_events": [dict(unified_id=u, datetime=ts(2026, 4, 2 + u % 3, 10), experiment_variations=[1 + u % 2])
+                       for u in range(1, 21)],
+        "subscription_events": [dict(event="Subscribed", subscription_id=f"s{u}", unified_id=u,
+                                     datetime=ts(2026, 4, 6, 9)) for u in range(1, 8)]})
+    rows = jobs.experiment_report(spark, folder, exp_id=E).collect()
+    metrics = {r.metric for r in rows}
+    assert "subscriber conversion" in metrics and "install rate" not in metrics
+    assert {(r.exp_id, r.client, r.segment) for r in rows} == {(E, "NXT_IOS", "Total")}
+    assert jobs.experiment_report(spark, folder, exp_id=7002).collect() == []
+
+
+def test_daily_measures_plan_has_no_expand(spark, sf001):
+    from cohortflow.operators import measures as M
+    from cohortflow.plans.pipeline import single_scope_run
+    run = single_scope_run(jobs.tables(spark, sf001), jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT)
+    plan = M.daily_measures(run.flags())._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "PythonUDF" not in plan
