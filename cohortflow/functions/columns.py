@@ -50,11 +50,14 @@ def rights_class_digits(class_name: str | None) -> str:
     return "" if digits is None else "".join(str(d) for d in digits)
 
 
-def rights_mask_ok(rights, masks: list) -> Column:
-    """Rights test driven by per-row digit masks, one per product ('' accepts any digit)."""
+def rights_mask_ok(rights, masks: list, compat: bool = False) -> Column:
+    """Rights test driven by per-row digit masks, one per product ('' accepts any digit).
+
+    With ``compat`` the third to fifth products read the second product's digit.
+    """
     cond = F.lit(True)
     for i, mask in enumerate(masks):
-        digit = rights_digit(rights, i).cast("string")
+        digit = rights_digit(rights, 1 if compat and i >= 2 else i).cast("string")
         cond = cond & ((col(mask) == "") | (F.instr(col(mask), digit) > 0))
     return cond
 

@@ -131,12 +131,12 @@ def first_exposure(rows: DataFrame, web: bool = False) -> DataFrame:
                     F.col("f.country").alias("country"), F.col("f.auth").alias("auth")))
 
 
-def daily_segment_filter(daily: DataFrame, plan: ScopePlan, scopes: DataFrame) -> DataFrame:
+def daily_segment_filter(daily: DataFrame, plan: ScopePlan, scopes: DataFrame, compat: bool = False) -> DataFrame:
     """Keep daily rows that pass their segment's ``uhf`` predicate and rights classes."""
     masks = [f"{p}_mask" for p in S.RIGHTS_PRODUCTS]
     sc = F.broadcast(scopes.select("scope_id", "uhf_id", *masks))
     return (daily.join(sc, "scope_id")
-            .where(plan.predicate("uhf") & rights_mask_ok(F.col("rights"), masks))
+            .where(plan.predicate("uhf") & rights_mask_ok(F.col("rights"), masks, compat))
             .drop("uhf_id", *masks))
 
 

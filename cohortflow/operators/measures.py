@@ -143,7 +143,7 @@ def _conditions(settings: Settings) -> tuple[dict[str, Column], dict[str, Column
         "pending_14d_charge_cnt": in7 & sub & paid & (cdt > now - settings.refund_window_seconds),
         "cancel_14d_cnt": in7 & paid & c("cancel_dt").between(cdt, cdt + settings.refund_window_seconds),
         "cancel_1m_cnt": in7 & paid & c("cancel_dt").between(cdt, cdt + settings.cancel_month_seconds),
-        "recurrent_charge_cnt": c("matched") & pre & (cdt >= sdt),
+        "recurrent_charge_cnt": (pre & (cdt >= sdt)) if settings.compat else (c("matched") & pre & (cdt >= sdt)),
         "upgrade_cnt": c("upgrade_dt").between(t0, t0 + week),
         "spu_key": c("matched") & in7 & sub,
     }
@@ -167,21 +167,30 @@ def daily_measures(flags: DataFrame, settings: Settings = S.DEFAULTS, person: st
     trial_sub = sub & c("is_trial") & ~c("same")
     week = settings.in_window_seconds
 
-    # Branch 1: per person, then per day.
-    per_person = flags.groupBy(*DAY, person).agg(
-        *[F.max(cond.cast("int")).alias(name) for name, cond in people.items()],
-        F.max("enrol_account_id").alias("enrol_account_id"))
-    install = (F.count(F.lit(1)) if installs_are_members else
-               F.count_distinct(F.when(c("enrol_account_id") > 0, c("enrol_account_id"))))
-    by_people = per_person.groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("members"), install.alias("install_cnt"),
-        *[F.sum(name).cast("long").alias(name) for name in people])
-
-    # Branch 2: per subscription key, then per day.
-    per_key = flags.groupBy(*DAY, "subscription_id", "product_id").agg(
-        *[F.max(cond.cast("int")).alias(name) for name, cond in subs.items() if name != "spu_key"])
-    by_keys = per_key.groupBy(*DAY).agg(
-        *[F.sum(name).cast("long").alias(name) for name in subs if name != "spu_key"])
+    if settings.exact_distinct:
+        # Branch 1: per person, then per day.
+        per_person = flags.groupBy(*DAY, person).agg(
+            *[F.max(cond.cast("int")).alias(name) for name, cond in people.items()],
+            F.max("enrol_account_id").alias("enrol_account_id"))
+        if installs_are_members:
+            install = F.count(F.lit(1))
+        elif settings.compat:
+            install = F.count_distinct(c("enrol_account_id"))
+        else:
+            install = F.count_distinct(F.when(c("enrol_account_id") > 0, c("enrol_account_id")))
+        by_people = per_person.groupBy(*DAY).agg(
+            F.count(F.lit(1)).alias("members"), install.alias("install_cnt"),
+            *[F.sum(name).cast("long").alias(name) for name in people])
+
+        # Branch 2: per subscription key, then per day.
+        per_key = flags.groupBy(*DAY, "subscription_id", "product_id").agg(
+            *[F.max(cond.cast("int")).alias(name) for name, cond in subs.items() if name != "spu_key"])
+        by_keys = per_key.groupBy(*DAY).agg(
+            *[F.sum(name).cast("long").alias(name) for name in subs if name != "spu_key"])
+    else:
+        # HyperLogLog distinct counts in one pass over the rows, for speed over exactness.
+        by_people, by_keys = _approximate_counts(flags, people, subs, person, installs_are_members,
+                                                 settings.compat), None
 
     # Branch 3: recurring subscriptions per person within the week, for their variance.
     pairs = (flags.where(subs["spu_key"]).select(*DAY, person, "subscription_id", "product_id").distinct()
@@ -206,7 +215,8 @@ def daily_measures(flags: DataFrame, settings: Settings = S.DEFAULTS, person: st
         F.var_samp(F.when(in7 & sub & paid, x)).alias("arppu_var"),
     )
 
-    out = (by_people.join(by_keys, DAY, "left").join(by_rows, DAY, "left").join(spu, DAY, "left")
+    out = by_people if by_keys is None else by_people.join(by_keys, DAY, "left")
+    out = (out.join(by_rows, DAY, "left").join(spu, DAY, "left")
            .transform(lambda d: null_to(d, {"spu_s": 0, "spu_q": 0})))
     n = c("members").cast("double")
     spu_var = F.when(n > 1, (c("spu_q") - c("spu_s") * c("spu_s") / n) / (n - 1))
@@ -231,6 +241,24 @@ def daily_measures(flags: DataFrame, settings: Settings = S.DEFAULTS, person: st
     )
 
 
+def _approximate_counts(flags: DataFrame, people: dict, subs: dict, person: str, installs_are_members: bool,
+                        compat: bool) -> DataFrame:
+    """Person and subscription counts per day as HyperLogLog estimates (relative error about 1%)."""
+    c = F.col
+    key = F.struct("subscription_id", "product_id")
+    if installs_are_members:
+        install = F.approx_count_distinct(person, 0.01)
+    elif compat:
+        install = F.approx_count_distinct("enrol_account_id", 0.01)
+    else:
+        install = F.approx_count_distinct(F.when(c("enrol_account_id") > 0, c("enrol_account_id")), 0.01)
+    return flags.groupBy(*DAY).agg(
+        F.approx_count_distinct(person, 0.01).alias("members"), install.alias("install_cnt"),
+        *[F.approx_count_distinct(F.when(cond, c(person)), 0.01).alias(name) for name, cond in people.items()],
+        *[F.approx_count_distinct(F.when(cond, key), 0.01).alias(name) for name, cond in subs.items()
+          if name != "spu_key"])
+
+
 def merge_populations(direct: DataFrame, cross: DataFrame) -> DataFrame:
     """Direct plus cross-device daily measures: counts add, members and installs stay direct.
 

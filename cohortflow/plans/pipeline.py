@@ -80,7 +80,7 @@ class Run:
         for p in parts[1:]:
             daily = daily.unionByName(p)
         if segments:
-            daily = E.daily_segment_filter(daily, self.plan, scopes)
+            daily = E.daily_segment_filter(daily, self.plan, scopes, self.settings.compat)
         return daily
 
     def enrolments(self, segments: bool = True, web_kind: str = E.WEB) -> DataFrame:

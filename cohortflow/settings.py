@@ -86,6 +86,10 @@ class Settings:
     deny_list: tuple[int, ...] = tuple(range(3000, 3021))
     product: str = "NX"
     exact_distinct: bool = True
+    # True restores three known quirks of the original numbers: account 0 counts as an
+    # install, a person without subscriptions adds one recurring charge, and the sing,
+    # practice and book rights classes read the edu digit.
+    compat: bool = False
 
     @property
     def as_of_epoch(self) -> int:

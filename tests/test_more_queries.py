@@ -104,3 +104,30 @@ def test_daily_measures_plan_has_no_expand(spark, sf001):
     run = single_scope_run(jobs.tables(spark, sf001), jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT)
     plan = M.daily_measures(run.flags())._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and "PythonUDF" not in plan
+
+
+def test_compat_restores_original_quirks(spark):
+    from cohortflow.settings import Settings
+    # Made-up people: person 1 has no account and no subscription; rights 12 = pro 2, edu 1, sing 0.
+    cfg = "segments: {'Sing': {'sing_rights': 'trial'}}"
+    folder = build(spark, {
+        "experiments": [dict(configuration=cfg)], "experiment_windows": [{}],
+        "app_events": [dict(unified_id=1, payment_account_id=0, rights=12, datetime=ts(2026, 4, 2, 10))]})
+    plain = jobs.daily_metrics(spark, folder, exp_id=E, client="NXT_IOS").collect()[0]
+    old = jobs.daily_metrics(spark, folder, exp_id=E, client="NXT_IOS", settings=Settings(compat=True)).collect()[0]
+    assert (plain.install_cnt, plain.recurrent_charge_cnt) == (0, 0)
+    assert (old.install_cnt, old.recurrent_charge_cnt) == (1, 1)
+    assert jobs.all_scopes_enrolment(spark, folder).count() == 0
+    assert jobs.all_scopes_enrolment(spark, folder, settings=Settings(compat=True)).count() == 1
+
+
+def test_approximate_distinct_option_is_close(spark, sf001):
+    from cohortflow.settings import Settings
+    exact = {(r.dt, r.variation): r for r in jobs.daily_metrics(spark, sf001).collect()}
+    approx = {(r.dt, r.variation): r for r in
+              jobs.daily_metrics(spark, sf001, settings=Settings(exact_distinct=False)).collect()}
+    assert exact.keys() == approx.keys() and exact
+    for k, r in exact.items():
+        for m in ("members", "subscriber_cnt", "access_trial_cnt", "charge_cnt"):
+            assert abs(approx[k][m] - r[m]) <= max(2, 0.05 * r[m]), (k, m)
+        assert approx[k].revenue == pytest.approx(r.revenue)
