@@ -57,8 +57,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the index of each text's first word (one more at the end)."""
+def word_starts(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined bytes of all texts, where words start and end there, and the index of each text's first word (one more at the end)."""
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     if lower:
         data = np.where(data - np.uint8(65) < 26, data + np.uint8(32), data)
@@ -68,7 +68,12 @@ def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    first = np.searchsorted(starts, begins)
+    return data, starts, ends, np.searchsorted(starts, begins)
+
+
+def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the index of each text's first word (one more at the end)."""
+    data, starts, ends, first = word_starts(texts, lower)
     hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, "right")))
