@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.common import stored
-from cohortflow.llm.text_statistics import features
+from cohortflow.llm.text_statistics import COUNTS, features
 
 #: Values at which a feature is split, at most.
 SPLITS = 40
@@ -46,13 +46,13 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id", label: str = "quality"
     values = features()
     table = labelled.where(F.col(label).isNotNull())
     bad = (F.col(label) == 0).cast("int")
-    table = stored(table.select(F.pmod(F.xxhash64(key), F.lit(3)).alias("third"), bad.alias("bad"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                "n_repeat_words", "n_lines", "n_distinct", "n_capitals", "n_digits", "n_marks"), "labelled")
+    table = stored(table.select(F.pmod(F.xxhash64(key), F.lit(3)).alias("third"), bad.alias("bad"), *COUNTS), "labelled")
     levels = [i / SPLITS for i in range(1, SPLITS)]
     found = table.agg(*(F.percentile_approx(v, levels, 10_000).alias(f) for f, v in values.items())).first()
     splits = {f: sorted(set(found[f] or [])) for f in values}
     # of each feature, how many splits lie below the value
-    places = F.array(*(F.struct(F.lit(f).alias("feature"), F.size(F.filter(F.array(*map(F.lit, splits[f])), lambda x, v=v: x < v)).alias("place")) for f, v in values.items() if splits[f]))
+    place = lambda f: F.size(F.filter(F.array(*map(F.lit, splits[f])), lambda x: x < values[f]))
+    places = F.array(*(F.struct(F.lit(f).alias("feature"), place(f).alias("place")) for f in values if splits[f]))
 
     rules: list[list[Condition]] = []
     rest = table
@@ -92,8 +92,10 @@ def _grown(rows: DataFrame, places: Column, splits: dict[str, list[float]]) -> l
                         best, chosen = gain, Condition(feature, above, value)
         if not chosen:
             return rule
-        rule.append(chosen)
-        rows = rows.where(chosen.column())
+        value = features()[chosen.feature]  # move the limit to the middle of the gap in which it lies
+        low, high = rows.agg(F.max(F.when(value <= chosen.value, value)), F.min(F.when(value > chosen.value, value))).first()
+        rule.append(chosen._replace(value=(low + high) / 2))
+        rows = rows.where(rule[-1].column())
     return rule
 
 

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import stored
+from cohortflow.llm.common import stored, without
 from cohortflow.llm.components import connected_components
 from cohortflow.llm.words import texts_of
 
@@ -105,3 +105,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
     found = connected_components(simhash_links(prints.where("node is not null")))
     named = prints.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return each.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, the one with the smallest id. Of rows that share an id one stays.
+
+    Rows with a null id get one from their text, larger than common ids; so they yield to others.
+    """
+    docs = without(docs, "_id")
+    own = F.lit(1 << 62) + F.pmod(F.xxhash64(text_col), F.lit(1 << 61))
+    named = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("bigint"), own))
+    first = near_duplicates(named, shingle, "_id", text_col).where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
+    return named.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
