@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
     after the other, and again from the start, until its target is reached to half a document.
     Documents without words are not taken. Rows with equal or null keys are documents of their own.
     """
-    docs = without(docs, "source_size", "target", "taken", "positions", "_rows", "_weight", "_hash", "_cell", "_within", "_before", "_source")
+    docs = without(docs, "source_size", "target", "taken", "positions", "_rows", "_weight", "_hash", "_cell", "_within", "_before", "_middle", "_source")
     named = docs.withColumn("_source", F.col(f"`{source}`").cast("string"))
     sizes = named.groupBy(F.col("_source").alias("source")).agg(F.sum(size).cast("bigint").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     targets = source_targets(sizes, weights, most).select(F.col("source").alias("_name"), "source_size", "_rows", F.col("weight").alias("_weight"), "target")
@@ -79,12 +79,12 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
     cells = cells.select("_name", "_number", F.coalesce(before, F.lit(0)).alias("_before"))
     rows = rows.join(cells, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_cell") == F.col("_number")))
 
-    middle = F.col("_before") + F.col("_within") - F.col(size) / 2
-    copies = F.least(F.greatest(F.ceil((F.col("target") - middle) / F.col("source_size")), F.lit(0)), F.lit(most))
-    rows = rows.withColumn("_within", middle).withColumn("taken", F.when(F.col(size) > 0, copies * F.col(size)).otherwise(0).cast("bigint"))
+    rows = rows.withColumn("_middle", F.col("_before") + F.col("_within") - F.col(size) / 2)
+    copies = F.least(F.greatest(F.ceil((F.col("target") - F.col("_middle")) / F.nullif("source_size", F.lit(0))), F.lit(0)), F.lit(most))
+    rows = rows.withColumn("taken", F.when(F.col(size) > 0, copies * F.col(size)).otherwise(0).cast("bigint"))
     number = F.when(F.col("taken") > 0, F.col("taken") / F.col(size)).otherwise(0).cast("int")
     at = reduce(lambda rest, i: F.when(F.col("_weight") == i, F.transform("_shares", lambda x: progress(x, curves[i]))).otherwise(rest), range(1, len(weights)), F.transform("_shares", lambda x: progress(x, curves[0])))
-    shares = F.transform(F.slice(F.array(*map(F.lit, range(most))), F.lit(1), number), lambda i: (F.col("_within") + i * F.col("source_size")) / F.col("target"))
+    shares = F.transform(F.slice(F.array(*map(F.lit, range(most))), F.lit(1), number), lambda i: (F.col("_middle") + i * F.col("source_size")) / F.col("target"))
     return rows.withColumn("_shares", shares).select(*(f"`{c}`" for c in docs.columns), "source_size", "target", "taken", at.alias("positions"))
 
 
