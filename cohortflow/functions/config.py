@@ -50,15 +50,34 @@ def segments_block(configuration: Column) -> Column:
     return _balanced_block(after)
 
 
+#: A quoted string, text between strings, or a quote without its partner.
+PIECES = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
+OPEN, CLOSE = "\x01", "\x02"
+
+
 def python_literal_to_json(block: Column) -> Column:
-    """Make a Python dict literal readable as JSON: bare True/False become text, trailing commas go."""
-    out = F.regexp_replace(block, r"""(?<![\w'"])(True|False)(?![\w'"])""", '"$1"')
-    return F.regexp_replace(out, r",\s*([}\]])", "$1")
+    """Make a Python dict literal readable as JSON; text inside quotes stays as it is.
+
+    Outside quotes True, False and None become text, trailing commas go, JSON's own true,
+    false and null make the block unreadable, and strings that follow each other are one.
+    """
+    def piece(p: Column) -> Column:
+        inner = F.regexp_replace(p.substr(F.lit(2), F.length(p) - 2), r"\\'", "'")
+        quoted = F.concat(F.lit(OPEN), F.regexp_replace(inner, r'(?<!\\)"', r'\\"'), F.lit(CLOSE))
+        bare = F.regexp_replace(p, r"\b(true|false|null)\b", "?")
+        bare = F.regexp_replace(bare, r"\b(True|False|None)\b", f"{OPEN}$1{CLOSE}")
+        bare = F.regexp_replace(bare, r",\s*([}\]])", "$1")
+        return F.when((F.length(p) > 1) & p.substr(1, 1).isin("'", '"'), quoted).otherwise(bare)
+
+    text = F.array_join(F.transform(F.regexp_extract_all(block, F.lit(PIECES), F.lit(0)), piece), "")
+    return F.translate(F.regexp_replace(text, rf"{CLOSE}\s*{OPEN}", ""), OPEN + CLOSE, '""')
 
 
 def segments_map(configuration: Column) -> Column:
     """Segment name -> options map, falling back to the single all-users segment."""
-    parsed = F.from_json(python_literal_to_json(segments_block(configuration)), SEGMENTS_TYPE)
+    entries = F.map_entries(F.from_json(python_literal_to_json(segments_block(configuration)), SEGMENTS_TYPE))
+    later = lambda e, i: F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"])
+    parsed = F.map_from_entries(F.filter(entries, lambda e, i: ~later(e, i)))  # of a repeated name the last counts
     fallback = F.create_map(
         F.lit(S.DEFAULT_SEGMENT),
         F.create_map(*[x for k, v in S.DEFAULT_SEGMENT_OPTIONS.items() for x in (F.lit(k), F.lit(v))]),
