@@ -23,7 +23,7 @@ from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import (cumulative_table, cumulative_totals as running_totals,
                                              cumulative_variance as running_variance, densify_daily, to_long)
 from cohortflow.plans.pipeline import Run, single_scope_run
-from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment, scopes_from_catalog
+from cohortflow.plans.scopes import ScopePlan, lenient_casts, scopes_for_experiment, scopes_from_catalog
 from cohortflow.settings import Settings
 from cohortflow.sources.tables import Tables
 
@@ -155,11 +155,12 @@ def segment_filter(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFram
     run = _catalog_run(t, settings)
     scopes = run.scopes()
     app_clients = [c for c in run.plan.clients() if c != S.WEB_CLIENT]
-    rows = E.exposure_rows(t.app_events, run.plan, scopes, E.APP, True, app_clients, by_partition_date=False)
-    if S.WEB_CLIENT in run.plan.clients():
-        web = E.exposure_rows(t.web_events, run.plan, scopes, E.WEB, True, [S.WEB_CLIENT],
-                              by_partition_date=False)
-        rows = rows.unionByName(web)
+    with lenient_casts(spark):
+        rows = E.exposure_rows(t.app_events, run.plan, scopes, E.APP, True, app_clients, by_partition_date=False)
+        if S.WEB_CLIENT in run.plan.clients():
+            web = E.exposure_rows(t.web_events, run.plan, scopes, E.WEB, True, [S.WEB_CLIENT],
+                                  by_partition_date=False)
+            rows = rows.unionByName(web)
     counts = rows.where(~F.col("is_install")).groupBy("scope_id").agg(F.count(F.lit(1)).alias("events"))
     return (scopes.select("scope_id", "exp_id", "client", "segment").join(counts, "scope_id", "left")
             .select("exp_id", "client", "segment", F.coalesce("events", F.lit(0)).cast("long").alias("events")))
@@ -223,8 +224,7 @@ def subscription_facts(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Se
     t = tables(spark, base_dir)
     start, end = _experiment_dates(t, exp_id, settings)
     if start is None:
-        return spark.createDataFrame([], SUB.fold(SUB.lifecycle_events(t.subscription_events)).schema) \
-            .select(*[F.lit(None).alias(c) for c in SUB.FACT_COLUMNS]).limit(0)
+        start = end = _dt.date(9999, 1, 1)  # no such experiment: no rows, with the usual columns
     events = SUB.scan_subscription_events(t.subscription_events, start, None, settings.billing_lookback_days)
     lower = start - _dt.timedelta(days=settings.billing_lookback_days)
     return SUB.subscription_facts(events, F.lit(lower), F.lit(end)).drop("variant_id")

@@ -23,7 +23,7 @@ from cohortflow.operators import measures as M
 from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import cumulative_table, densify_daily
 from cohortflow.operators.significance import significance_table
-from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment
+from cohortflow.plans.scopes import ScopePlan, lenient_casts, scopes_for_experiment
 from cohortflow.settings import Settings
 from cohortflow.sources.tables import Tables
 
@@ -68,10 +68,12 @@ class Run:
         app_clients = [c for c in self.plan.clients() if c != S.WEB_CLIENT]
         parts = []
         if app_clients:
-            rows = E.exposure_rows(self.tables.app_events, self.plan, scopes, E.APP, segments, app_clients)
+            with lenient_casts(self.spark):
+                rows = E.exposure_rows(self.tables.app_events, self.plan, scopes, E.APP, segments, app_clients)
             parts.append(E.first_exposure(rows, web=False))
         if S.WEB_CLIENT in self.plan.clients():
-            rows = E.exposure_rows(self.tables.web_events, self.plan, scopes, web_kind, segments, [S.WEB_CLIENT])
+            with lenient_casts(self.spark):
+                rows = E.exposure_rows(self.tables.web_events, self.plan, scopes, web_kind, segments, [S.WEB_CLIENT])
             parts.append(E.first_exposure(rows, web=True))
         if not parts:
             rows = E._empty_exposure(self.tables.app_events, False)
@@ -80,7 +82,8 @@ class Run:
         for p in parts[1:]:
             daily = daily.unionByName(p)
         if segments:
-            daily = E.daily_segment_filter(daily, self.plan, scopes, self.settings.compat)
+            with lenient_casts(self.spark):
+                daily = E.daily_segment_filter(daily, self.plan, scopes, self.settings.compat)
         return daily
 
     def enrolments(self, segments: bool = True, web_kind: str = E.WEB) -> DataFrame:
@@ -108,7 +111,8 @@ class Run:
                 parts.append(events.withColumn("swf_class", F.lit(-1)))
             else:
                 ok = F.coalesce(F.expr(self.plan.predicates["swf"][cls]).cast("boolean"), F.lit(False))
-                parts.append(events.where(ok).withColumn("swf_class", F.lit(cls)))
+                with lenient_casts(self.spark):
+                    parts.append(events.where(ok).withColumn("swf_class", F.lit(cls)))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -124,7 +128,8 @@ class Run:
         variants = self.plan.variants_frame(self.spark).withColumn("swf_class", F.coalesce("swf_id", F.lit(-1)))
         life = SUB.variant_lifecycles(SUB.suffix_folds(events), variants.drop("swf_id", "shf_id")
                                       .join(variants.select("variant_id", "shf_id"), "variant_id"))
-        kept = life.where(~F.lower(F.col("funnel_source")).contains("email") & self.plan.predicate("shf"))
+        with lenient_casts(self.spark):
+            kept = life.where(~F.lower(F.col("funnel_source")).contains("email") & self.plan.predicate("shf"))
         offers = SUB.instant_offer_counts(kept)
         charges = (events.where(F.col("event") == "Charged")
                    .select("swf_class", *SUB.KEY, "date", "datetime",

@@ -4,13 +4,16 @@ A scope is (experiment, client, segment). Segment predicates are SQL text stored
 the experiment catalog, so they are code, not data: the catalog-sized scope list is
 collected once, each distinct predicate text is analysed, and the jobs get one
 ``CASE`` over predicate ids. Rights classes become digit masks carried as columns, so
-they need no code at all. Only the scope list reaches the Spark driver; it is bounded
-by the experiment catalog and its size is checked.
+they need no code at all. Only the scope list reaches the Spark driver; it grows with the
+experiment catalog, not with the logs. A predicate that Spark cannot analyse rejects its own
+scope and no other.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +22,11 @@ from pyspark.sql import types as T
 
 from cohortflow import settings as S
 from cohortflow.functions.columns import rights_class_digits
+from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.experiments import experiment_scopes, resolved_windows
+from cohortflow.schemas import INPUTS
 from cohortflow.settings import Settings
 
-# Scope lists are catalog-sized; far more than this means the catalog is not what we think.
-MAX_SCOPES = 50_000
-
 PREDICATE_OPTIONS = ("uwf", "uhf", "swf", "shf")
 RIGHTS_OPTIONS = tuple(f"{p}_rights" for p in S.RIGHTS_PRODUCTS)
 
@@ -70,8 +72,7 @@ class ScopePlan:
     # ---- construction -------------------------------------------------
     @classmethod
     def compile(cls, scopes: list[Scope], lookback_days: int = 15) -> "ScopePlan":
-        if len(scopes) > MAX_SCOPES:
-            raise ValueError(f"{len(scopes)} scopes exceed the limit of {MAX_SCOPES}")
+        check = _PredicateCheck()
         predicates: dict[str, list[str]] = {o: [] for o in PREDICATE_OPTIONS}
         ids, kept, rejects, variants = [], [], [], {}
         for sc in scopes:
@@ -82,14 +83,14 @@ class ScopePlan:
                     if text is None:
                         row[f"{o}_id"] = None
                         continue
-                    _check_sql(text)
+                    check(o, text)
                     if text not in predicates[o]:
                         predicates[o].append(text)
                     row[f"{o}_id"] = predicates[o].index(text)
                 for p, o in zip(S.RIGHTS_PRODUCTS, RIGHTS_OPTIONS):
                     row[f"{p}_mask"] = rights_class_digits(sc.options.get(o))
             except Exception as exc:  # a malformed segment is reported, not fatal
-                rejects.append((sc.exp_id, sc.client, sc.segment, f"bad_segment: {exc}".splitlines()[0][:300]))
+                rejects.append((sc.exp_id, sc.client, sc.segment, f"bad_segment: {exc}"))
                 continue
             lower = sc.sub_start - _dt.timedelta(days=lookback_days) if sc.sub_start else None
             vkey = (lower, sc.sub_end, row["swf_id"], row["shf_id"])
@@ -141,9 +142,44 @@ class ScopePlan:
         return sorted({sc.start_event for sc in self.scopes if sc.start_event is not None})
 
 
-def _check_sql(text: str) -> None:
-    """Parse a predicate once on the Spark driver so a malformed one fails its scope only."""
-    F.expr(text)
+class _PredicateCheck:
+    """Analyses each distinct predicate on an empty frame with the columns it will see; raises if Spark cannot."""
+
+    def __init__(self):
+        self.frames: dict[str, DataFrame] = {}
+        self.found: dict[tuple[str, str], Exception | None] = {}
+
+    def __call__(self, option: str, text: str) -> None:
+        if not self.frames:
+            self.frames = _predicate_frames(SparkSession.active())
+        if (option, text) not in self.found:
+            try:
+                with lenient_casts(SparkSession.active()):
+                    self.frames[option].where(F.expr(text).cast("boolean"))
+                self.found[option, text] = None
+            except Exception as exc:
+                self.found[option, text] = exc
+        if self.found[option, text] is not None:
+            raise self.found[option, text]
+
+
+def _predicate_frames(spark: SparkSession) -> dict[str, DataFrame]:
+    events = spark.createDataFrame([], T.StructType([*INPUTS["app_events"].fields, T.StructField("platform", T.IntegerType())]))
+    daily = spark.createDataFrame([], "dt date, unified_id long, variation int, exp_start_dt long, rights long, user_id long, "
+                                      "payment_account_id long, country string, auth int")
+    billing = spark.createDataFrame([], INPUTS["subscription_events"])
+    return {"uwf": events, "uhf": daily, "swf": billing, "shf": SUB.fold(billing)}
+
+
+@contextmanager
+def lenient_casts(spark: SparkSession) -> Iterator[None]:
+    """Conditions built inside give null where a cast fails, so that the row fails the predicate and not the job."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def _epoch_date(seconds: int | None) -> _dt.date | None:
@@ -182,7 +218,7 @@ def scopes_from_catalog(experiments: DataFrame, experiment_windows: DataFrame,
         df = df.where(F.col("client").isin(*clients))
     dates = experiments.where(F.col("product") == settings.product).select(
         F.col("id").alias("exp_id"), "date_start", "date_end")
-    rows = df.join(dates, "exp_id").limit(MAX_SCOPES + 1).collect()
+    rows = df.join(dates, "exp_id").collect()
     out = []
     for r in rows:
         sub_start, sub_end = _subscription_dates(r["date_start"], r["date_end"], settings)
