@@ -17,7 +17,7 @@ from cohortflow.llm.tokens import encoder
 from cohortflow.llm.words import blocks, texts_of
 
 #: Texts that are encoded together.
-TOGETHER = 8 << 20
+TOGETHER = 4 << 20
 #: A piece may leave so much of its place empty, as a share of its document.
 SLACK = 0.01
 

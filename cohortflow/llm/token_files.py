@@ -22,7 +22,7 @@ BLOCK_IDS = 1 << 16
 #: Bytes of text in one part of the files.
 PART_BYTES = 8 << 20
 #: Texts that are encoded together.
-TOGETHER = 8 << 20
+TOGETHER = 4 << 20
 
 CHUNKS = "part int, block int, n_ids int, planes array<binary>, doc_ids array<bigint>, doc_sizes array<bigint>"
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces that an encoder remembers before it forgets those it hasn't met since last time.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Pieces that are encoded as one text.
 LINE = 200
 #: Signs at which a word is cut if they follow a letter from a to z.
