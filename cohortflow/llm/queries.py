@@ -46,7 +46,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a training run takes from each document, sorted by when it takes the first."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mix_sources(docs).withColumn("position", F.get("positions", F.lit(0)))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position").orderBy("position")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "position").orderBy("position", "doc_id")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
