@@ -427,9 +427,12 @@ def significance_table(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGS
 
 def subscriber_conversion_test(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,
                                settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Significance of the subscriber conversion; an experiment without a valid start event has no rows."""
     run = _run(spark, base_dir, exp_id, client, settings)
+    info = X.experiment_info(run.tables.experiments.where(F.col("id") == exp_id), settings)
+    valid = info.where("is_valid").select(F.col("id").alias("exp_id"))
     return (_significance(run, client).where(F.col("metric") == "subscriber conversion")
-            .select(*M.SCOPE, *T.RESULT_COLUMNS))
+            .join(F.broadcast(valid), "exp_id", "left_semi").select(*M.SCOPE, *T.RESULT_COLUMNS))
 
 
 def cross_device_metrics(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,
