@@ -61,16 +61,18 @@ def attribute_subscriptions(enrolments: DataFrame, facts: DataFrame, by: str = "
     ``facts`` carry variant_id and the fact columns, one row per (variant, subscription
     key). Both are distinct by construction, so no de-duplicating shuffle is needed.
     Id 0 never enrols, so the facts' id-0 rows are dropped before the shuffle.
-    An unmatched enrolment keeps one row of defaults ('' and 0).
+    An unmatched enrolment keeps one row of defaults ('' and 0); a matching subscription
+    keeps its own values, so a null subscription id stays apart from an empty one.
     """
     left = enrolments.select(*SCOPE, "variant_id", "unified_id", "variation", "exp_start_dt",
                              F.col("payment_account_id").alias("enrol_account_id"))
     right = (facts.where(F.col("unified_id") > 0).drop("user_id", "payment_account_id")
              .withColumn("matched", F.lit(True)))
     joined = left.join(right, ["variant_id", by], "left")
-    fills = {k: v for k, v in _FACT_DEFAULTS.items() if k in joined.columns}
-    return (null_to(joined, {**fills, "matched": False})
-            .withColumn("dt", utc_date("exp_start_dt")))
+    unmatched = F.col("matched").isNull()
+    filled = [F.when(unmatched, F.lit(_FACT_DEFAULTS[c]).cast(joined.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+              if c in _FACT_DEFAULTS else F.col(c) for c in joined.columns]
+    return null_to(joined.select(*filled), {"matched": False}).withColumn("dt", utc_date("exp_start_dt"))
 
 
 def cross_device_rows(enrolments: DataFrame, facts: DataFrame) -> DataFrame:

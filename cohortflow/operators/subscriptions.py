@@ -143,16 +143,16 @@ def suffix_folds(events: DataFrame, group: str = "swf_class") -> DataFrame:
 
 
 def variant_lifecycles(suffix: DataFrame, variants: DataFrame, group: str = "swf_class") -> DataFrame:
-    """Lifecycle rows of each variant whose scan starts at ``lower_date``, kept up to ``upper_date``.
+    """Lifecycle rows of each variant whose scan starts at ``lower_date``, subscribed from then to ``upper_date``.
 
     Each suffix row pairs with the variants whose scan start falls in (prev_date, date] and
-    whose end date reaches its first subscription, so the broadcast range join yields just
+    whose dates hold its first subscription, so the broadcast range join yields just
     the kept (variant, subscription) pairs instead of one copy of the log per variant.
     """
     v = F.broadcast(variants)
     cond = ((suffix[group] == v[group]) & (v["lower_date"] <= suffix["date"])
             & (suffix["prev_date"].isNull() | (suffix["prev_date"] < v["lower_date"]))
-            & (F.to_date(suffix["s.datetime"]) <= v["upper_date"]))
+            & F.to_date(suffix["s.datetime"]).between(v["lower_date"], v["upper_date"]))
     pairs = suffix.where(F.col("s").isNotNull()).join(v, cond)
     return pairs.select(*lifecycle_columns(["variant_id", *KEY]), "lower_date", "upper_date", "shf_id",
                         suffix[group].alias(group))

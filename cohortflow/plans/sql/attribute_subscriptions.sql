@@ -109,7 +109,7 @@ WITH ev AS (
 ), joined AS (
   SELECT e.unified_id, e.variation, e.exp_start_dt AS t0, e.enrol_account_id, timezone('UTC', to_timestamp(e.exp_start_dt))::DATE AS dt,
     f.subscription_id IS NOT NULL OR f.product_code IS NOT NULL OR f.unified_id IS NOT NULL AS matched,
-    coalesce(f.subscription_id, '') AS subscription_id, coalesce(f.product_id, '') AS product_id,
+    CASE WHEN f.unified_id IS NULL THEN '' ELSE f.subscription_id END AS subscription_id, coalesce(f.product_id, '') AS product_id,
     coalesce(f.subscribed_dt, 0) AS sdt, coalesce(f.charge_dt, 0) AS cdt, coalesce(f.cancel_dt, 0) AS xdt,
     coalesce(f.refund_dt, 0) AS rdt, coalesce(f.upgrade_dt, 0) AS udt, coalesce(f.first_charge_expected_dt, 0) AS fce,
     coalesce(f.trial, 0) AS trial, coalesce(f.service_name, '') AS service_name, coalesce(f.is_otp, 0) AS is_otp,
@@ -131,7 +131,7 @@ WITH ev AS (
   SELECT dt, variation, var_samp(x) AS subscriptions_per_user_var FROM spu GROUP BY ALL
 )
 SELECT j.dt, j.unified_id, j.variation, j.t0 AS exp_start_dt, j.subscription_id,
-       coalesce(f.product_code, '') AS product_code, j.product_id, j.sdt AS subscribed_dt, j.cdt AS charge_dt,
+       CASE WHEN j.matched THEN f.product_code ELSE '' END AS product_code, j.product_id, j.sdt AS subscribed_dt, j.cdt AS charge_dt,
        j.is_otp, j.revenue
 FROM fl j LEFT JOIN (SELECT DISTINCT * FROM facts WHERE unified_id > 0) f
   ON f.unified_id = j.unified_id AND j.matched AND f.subscription_id IS NOT DISTINCT FROM j.subscription_id

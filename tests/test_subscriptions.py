@@ -111,3 +111,32 @@ def test_bucketed_charge_dedup_equals_sequential_rule(spark):
                 want.append((key or "", r[3].replace(tzinfo=None), r[4], r[2]))
             prev = r[2]
     assert got == sorted(want)
+
+
+def test_null_and_empty_subscription_ids_are_two_subscriptions(spark):
+    folder = build(spark, {
+        "experiments": [{}], "experiment_windows": [{}],
+        "app_events": [dict(unified_id=1, datetime=ts(2026, 4, 2, 10)), dict(unified_id=2, datetime=ts(2026, 4, 2, 11))],
+        "subscription_events": [
+            _sub("Subscribed", ts(2026, 4, 3), subscription_id=None, trial=7),
+            _sub("Subscribed", ts(2026, 4, 3), subscription_id="", trial=7),
+        ]})
+    rows = jobs.attribute_subscriptions(spark, folder, exp_id=7001, client="NXT_IOS").collect()
+    got = {(r.unified_id, r.subscription_id, r.product_code, r.subscribed_dt) for r in rows}
+    assert got == {(1, None, "p", epoch(2026, 4, 3)), (1, "", "p", epoch(2026, 4, 3)), (2, "", "", 0)}
+    day = jobs.daily_metrics(spark, folder, exp_id=7001, client="NXT_IOS").collect()
+    assert [(r.members, r.access_trial_cnt, r.trial_subscriber_cnt) for r in day] == [(2, 2, 1)]
+
+
+def test_subscription_from_before_the_look_back_is_not_attributed(spark):
+    """The first one was stored weeks after it happened, so its partition date alone passes the scan."""
+    folder = build(spark, {
+        "experiments": [{}], "experiment_windows": [{}],
+        "app_events": [dict(unified_id=1, datetime=ts(2026, 4, 2, 10))],
+        "subscription_events": [
+            _sub("Subscribed", ts(2026, 3, 1), subscription_id="late", date=dt.date(2026, 4, 1)),
+            _sub("Subscribed", ts(2026, 3, 17), subscription_id="first day"),
+        ]})
+    rows = jobs.attribute_subscriptions(spark, folder, exp_id=7001, client="NXT_IOS").collect()
+    facts = jobs.subscription_facts(spark, folder, exp_id=7001).collect()
+    assert [r.subscription_id for r in rows] == [r.subscription_id for r in facts] == ["first day"]
