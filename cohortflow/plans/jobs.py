@@ -485,36 +485,37 @@ def _enrolment_schema():
 def days_due(stored: DataFrame, scopes: DataFrame) -> DataFrame:
     """Per scope, the days still to load: days without rows, plus the latest day with rows.
 
-    Days run from the scope's experiment start date to its end date (as of the run when open).
+    Days run over the scope's experiment dates (to the run's date when open) and its exposure window.
     """
     keys = ["exp_id", "client", "segment"]
-    days = scopes.select("scope_id", *keys, F.explode(F.sequence("sub_start", "sub_end")).alias("dt"))
+    first, last = F.least("sub_start", utc_date("window_start")), F.greatest("sub_end", utc_date("window_end"))
+    days = scopes.select("scope_id", *keys, F.explode(F.sequence(first, last)).alias("dt"))
     loaded = stored.select(*keys, utc_date("exp_start_dt").alias("dt")).distinct()
     missing = days.join(loaded, [*keys, "dt"], "left_anti")
     latest = loaded.groupBy(*keys).agg(F.max("dt").alias("dt")).join(scopes.select("scope_id", *keys), keys)
     return missing.select("scope_id", *keys, "dt").unionByName(latest.select("scope_id", *keys, "dt")).distinct()
 
 
-def load_enrolments(run: Run, target: str, staging: str) -> None:
+def load_enrolments(run: Run, target: str) -> None:
     """Append the first exposures of every scope's due days for people not enrolled yet.
 
     One job for all scopes and days: due days come from the stored table, people already
     enrolled in the scope are excluded, and each new person enrols on their first due day
-    with a daily row (all variations of that day). New rows go to ``staging`` first, so the
-    table is never read and appended in one plan; re-running appends nothing.
+    with a daily row (all variations of that day). Re-running appends nothing, and a load
+    that stopped while it appended is completed first.
     """
     from cohortflow.sinks import storage as ST
     spark = run.spark
     schema = _enrolment_schema()
     ST.create_if_absent(spark, target, schema, ST.SCOPE_PARTITIONS)
+    ST.finish_appends(spark, target, schema, [*M.SCOPE, "unified_id", "variation"], ST.SCOPE_PARTITIONS)
     stored = spark.read.schema(schema).parquet(target)
     scopes = run.scopes()
     due = days_due(stored, scopes)
     candidates = run.daily_exposures(segments=True).join(due.select("scope_id", "dt"), ["scope_id", "dt"])
     fresh = E.enrol_first_day(E.exclude_enrolled(candidates, stored))
     out = E.as_enrolments(fresh).withColumn("month", ST.month_of_epoch("exp_start_dt"))
-    out.write.mode("errorifexists").parquet(staging)
-    ST.append(spark.read.schema(schema).parquet(staging), target, ST.SCOPE_PARTITIONS)
+    ST.append_staged(out, target, ST.SCOPE_PARTITIONS)
 
 
 def read_enrolments(spark: SparkSession, target: str, exp_id: int | None = None, client: str | None = None,
@@ -531,10 +532,9 @@ def enrolment_incremental_load(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, clie
     """Bring an enrolment table up to date for one experiment and client; returns the scope's rows."""
     import os
     from cohortflow.sinks import storage as ST
-    run_dir = ST.new_run_dir(spark, "enrolment_incremental_load")
-    target = target or os.path.join(run_dir, "enrolments")
+    target = target or os.path.join(ST.new_run_dir(spark, "enrolment_incremental_load"), "enrolments")
     run = single_scope_run(tables(spark, base_dir), exp_id, client, settings)
-    load_enrolments(run, target, os.path.join(run_dir, "staging-1"))
+    load_enrolments(run, target)
     return read_enrolments(spark, target, exp_id, client, S.DEFAULT_SEGMENT)
 
 
@@ -587,7 +587,7 @@ def _report(spark, t: Tables, exp_ids: list[int], settings: Settings, root: str,
         return spark.createDataFrame([], "exp_id long, client string, segment string").select(
             "*", *[F.lit(None).alias(c) for c in T.RESULT_COLUMNS]).limit(0)
     target = os.path.join(root, "enrolments")
-    load_enrolments(run, target, os.path.join(root, "staging-enrolments"))
+    load_enrolments(run, target)
     results = write_scope_tables(run, root, enrolled_from_table(run, target))
     wanted = spark.createDataFrame([(s.exp_id, s.client, s.segment) for s in run.plan.scopes],
                                    "exp_id long, client string, segment string")

@@ -52,6 +52,45 @@ def append(df: DataFrame, path: str, partitions: list[str]) -> None:
     df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
+def append_staged(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Append ``df`` through a staged copy beside the table, marked when all of it has arrived.
+
+    The table is never read and appended by one plan, and ``finish_appends`` can complete
+    an append that stopped half-way.
+    """
+    spark = df.sparkSession
+    stage = os.path.join(f"{path}_staged", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(stage)
+    append(spark.read.schema(df.schema).parquet(stage), path, partitions)
+    _mark(spark, stage)
+
+
+def finish_appends(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], partitions: list[str]) -> None:
+    """Append what is missing, by ``keys``, of every staged copy whose append did not end."""
+    for stage in _unfinished(spark, f"{path}_staged"):
+        rows, there = spark.read.schema(schema).parquet(stage), spark.read.schema(schema).parquet(path)
+        rest = new_run_dir(spark, "unfinished_append")
+        rows.join(there.select(*keys), keys, "left_anti").select(*schema.fieldNames()).write.parquet(rest)
+        append(spark.read.schema(schema).parquet(rest), path, partitions)
+        _mark(spark, stage)
+
+
+def _unfinished(spark: SparkSession, root: str) -> list[str]:
+    """Staged copies that were written whole but have no mark."""
+    if not exists(spark, root):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = {f.getPath().getName() for f in found}
+    stages = [os.path.join(root, n) for n in sorted(names) if not n.endswith(".done") and f"{n}.done" not in names]
+    return [s for s in stages if exists(spark, os.path.join(s, "_SUCCESS"))]
+
+
+def _mark(spark: SparkSession, stage: str) -> None:
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stage}.done")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+
+
 def _sql_string(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 

@@ -71,9 +71,9 @@ def test_incremental_load_equals_one_shot_and_rerun_adds_nothing(spark, sf001):
     root = ST.new_run_dir(spark, "test-incremental")
     target = os.path.join(root, "enrolments")
     run = single_scope_run(t, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT)
-    jobs.load_enrolments(run, target, os.path.join(root, "s1"))
+    jobs.load_enrolments(run, target)
     first = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
-    jobs.load_enrolments(run, target, os.path.join(root, "s2"))
+    jobs.load_enrolments(run, target)
     second = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
     assert first == one_shot == second
     assert len(one_shot) > 0
@@ -93,5 +93,31 @@ def test_interrupted_load_resumes_to_the_same_rows(spark, sf001):
     early = jobs.enrol_first_day(spark, sf001).where(F.col("exp_start_dt") < cut) \
         .withColumn("month", ST.month_of_epoch("exp_start_dt"))
     early.write.partitionBy(*ST.SCOPE_PARTITIONS).parquet(target)
-    jobs.load_enrolments(run, target, os.path.join(root, "s1"))
+    jobs.load_enrolments(run, target)
     assert sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect()) == one_shot
+
+
+def test_load_that_stops_while_it_appends_is_completed(spark, monkeypatch):
+    """The window begins before the experiment's dates; a stop leaves one person of an earlier day out."""
+    import os
+    import pytest
+    from cohortflow.plans.pipeline import single_scope_run
+    from cohortflow.sinks import storage as ST
+    folder = build(spark, {
+        "experiments": [{}], "experiment_windows": [dict(date_start=epoch(2026, 3, 25))],
+        "app_events": [_ev(1, ts(2026, 3, 28, 10)), _ev(2, ts(2026, 4, 2, 10)), _ev(3, ts(2026, 4, 2, 11)), _ev(4, ts(2026, 4, 5, 9))]})
+    run = single_scope_run(jobs.tables(spark, folder), E, C)
+    target = os.path.join(ST.new_run_dir(spark, "test-stop"), "enrolments")
+    whole = ST.append
+
+    def stops(df, path, partitions):
+        whole(df.where("unified_id in (2, 4)"), path, partitions)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ST, "append", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.load_enrolments(run, target)
+    for _ in range(2):
+        jobs.load_enrolments(run, target)
+        assert sorted(r.unified_id for r in jobs.read_enrolments(spark, target).collect()) == [1, 2, 3, 4]
