@@ -569,7 +569,7 @@ def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
         for stage, table in ((stage_long, "exp_stats"), (stage_res, "exp_results")):
             part = spark.read.schema(schemas[stage]).parquet(stage).where(F.col("exp_id") == exp_id)
             ST.replace_experiment(part, os.path.join(root, table), exp_id)
-    return ST.read_scope_table(spark, os.path.join(root, "exp_results"))
+    return ST.read_scope_table(spark, os.path.join(root, "exp_results"), results.schema)
 
 
 def _report(spark, t: Tables, exp_ids: list[int], settings: Settings, root: str, rejects: DataFrame | None):
@@ -630,7 +630,7 @@ def cumulative_daily(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHI
     long.write.mode("errorifexists").parquet(stage)
     table = os.path.join(root, "exp_stats")
     ST.replace_scope(spark.read.schema(long.schema).parquet(stage), table, exp_id, client, S.DEFAULT_SEGMENT)
-    return (ST.read_scope_table(spark, table)
+    return (ST.read_scope_table(spark, table, long.schema)
             .where((F.col("exp_id") == exp_id) & (F.col("client") == client) & (F.col("segment") == S.DEFAULT_SEGMENT))
             .select(*M.SCOPE, "dt", "variation", "metric", "value"))
 

@@ -155,14 +155,9 @@ class _static_overwrite:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.before)
 
 
-def read_scope_table(spark: SparkSession, path: str) -> DataFrame:
-    """A scope-partitioned table with its declared types (exp_id bigint, month string)."""
-    name = _table_name(path)
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        return spark.table(name)
-    df = spark.read.parquet(path)
-    return df.withColumn("exp_id", df["exp_id"].cast("long")).withColumn("month", df["month"].cast("string"))
+def read_scope_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row stored at ``path``, whichever session or catalogue wrote it."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def conform_output(df: DataFrame) -> DataFrame:
