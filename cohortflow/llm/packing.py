@@ -59,7 +59,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     Each worker cuts its documents at the sizes of the harmonic classes, and fills a sequence of
     a class with a fixed number of pieces. What is left in its unfinished sequences, one of each class
     at most, joins one stream over all workers, which is cut every ``capacity`` ids.
-    So only the last sequence of all may be short.
+    So only the last sequence of all may be short. Sequences are numbered in the order of the workers'
+    rows; one of the stream follows the full ones of the worker that completes it.
 
     Null and empty texts have just the end id. Rows with a null id, or that share an id, are
     documents of their own.
@@ -93,18 +94,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     full, left = F.max("bin") + 1, F.sum(F.when(F.col("bin") < 0, F.col("length")))
     workers = pieces.groupBy("worker").agg(full.alias("full"), F.coalesce(left, F.lit(0)).alias("left"))  # one row for each task that wrote pieces
     before = Window.orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = workers.select("worker", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("full", "left")),
-                            F.sum("full").over(Window.partitionBy(F.lit(0))).alias("all_full"))
+    after = Window.orderBy("worker").rowsBetween(1, Window.unboundedFollowing)
+    firsts = workers.select("*", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("full", "left")))
+    # sequences of the stream that are complete before and after each worker, and the full ones up to it and up to the next that completes one
+    firsts = firsts.select("worker", "full_before", "left_before", (F.col("full_before") + F.col("full")).alias("full_here"),
+                           F.floor(F.col("left_before") / capacity).alias("cut_before"), F.floor((F.col("left_before") + F.col("left")) / capacity).alias("cut_here"))
+    completes = F.when(F.col("cut_here") > F.col("cut_before"), F.col("full_here"))
+    firsts = firsts.withColumn("full_next", F.coalesce(F.min(completes).over(after), F.max("full_here").over(Window.partitionBy(F.lit(0)))))
     pieces = pieces.join(F.broadcast(firsts), "worker")
     rest = ["doc_id", "start", "length", "doc_tokens"]
-    whole = pieces.where("bin >= 0").select(*rest, (F.col("full_before") + F.col("bin")).alias("sequence_id"), F.col("at").alias("offset"), "ids")
+    whole = pieces.where("bin >= 0").select(*rest, (F.col("full_before") + F.col("cut_before") + F.col("bin")).alias("sequence_id"), F.col("at").alias("offset"), "ids")
 
     stream = pieces.where("bin < 0").withColumn("at", F.col("left_before") + F.col("at"))
     cuts = F.sequence(F.floor(F.col("at") / capacity), F.floor((F.col("at") + F.col("length") - 1) / capacity))
     cut = stream.withColumn("bin", F.explode(cuts)).withColumn("from", F.greatest(F.col("bin") * capacity - F.col("at"), F.lit(0)))
     cut = cut.withColumn("to", F.least((F.col("bin") + 1) * capacity - F.col("at"), F.col("length")))
+    full = F.when(F.col("bin") < F.col("cut_here"), F.col("full_here")).otherwise(F.col("full_next"))
     return whole.union(cut.select(
-        "doc_id", F.col("start") + F.col("from"), F.col("to") - F.col("from"), "doc_tokens", F.col("all_full") + F.col("bin"),
+        "doc_id", F.col("start") + F.col("from"), F.col("to") - F.col("from"), "doc_tokens", full + F.col("bin"),
         F.col("at") + F.col("from") - F.col("bin") * capacity, F.expr("substring(ids, cast(`from` * 4 + 1 as int), cast((`to` - `from`) * 4 as int))")))
 
 

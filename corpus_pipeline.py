@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import read_table, stored
+from cohortflow.llm.common import read_table, stored, without
 from cohortflow.llm.mixing import in_training_order, mix_sources
 from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.passages import remove_repeated_passages
@@ -34,14 +34,19 @@ def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every copy that the training run takes, in the order in which it takes them."""
+    """Every copy that the training run takes, with the ``position`` at which it takes it."""
+    docs = without(docs, "position")
     sized = docs.withColumn("size", word_count(F.col("text")))
-    return in_training_order(mix_sources(sized)).select(*docs.columns)
+    return in_training_order(mix_sources(sized)).select(*docs.columns, "position")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 token ids."""
-    pieces = pack_documents(docs, word_tokenizer(), END_ID, capacity=4096)
+    """The pieces of all documents in sequences of 4096 token ids, which follow the training order.
+
+    Files are read in any order, so the rows are sorted by their position again.
+    """
+    ordered = docs.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
+    pieces = pack_documents(ordered, word_tokenizer(), END_ID, capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortflow.llm import language_model
+from cohortflow.llm.common import stored
 from cohortflow.llm.language_model import elias_fano, from_elias_fano, score_texts
 from cohortflow.llm.mixing import in_training_order, mix_sources, progress
 from cohortflow.llm.packing import Classes, pack_documents
@@ -108,6 +110,37 @@ def test_packing_holds_every_id_once(spark, word_file):
     assert pack_documents(spark.createDataFrame([], DOC), word_file, 2).count() == 0
 
 
+def test_sequences_follow_the_rows(spark, word_file):
+    rows = [(i, t) for i, t in enumerate(texts(1200, 5))]
+    docs = spark.createDataFrame(rows, DOC).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+    with_workers = {r.doc_id: r.worker for r in docs.select("doc_id", F.spark_partition_id().alias("worker")).collect()}
+    bins = defaultdict(set)
+    for r in pack_documents(docs, word_file, 2, capacity=64).collect():
+        bins[r.sequence_id].add(with_workers[r.doc_id])
+    assert sorted(bins) == list(range(len(bins))) and len(set(with_workers.values())) == 6
+    last = [max(bins[k]) for k in sorted(bins)]
+    assert last == sorted(last)
+
+
+def test_training_order_survives_files_of_unequal_size(spark):
+    rng, rows = random.Random(12), []
+    for i in range(90):  # each text fills one sequence; those of source a compress best, so files of the early phases are small
+        text = ["the"] * 4095 if i % 3 == 0 else rng.choices(["the", "of", "and", "to", "in"], k=4095)
+        rows.append((rng.randrange(10**9), " ".join(text), "abc"[i % 3]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sized = docs.withColumn("size", F.lit(4095).cast("bigint"))
+    want = [r.doc_id for r in in_training_order(mix_sources(sized)).orderBy("position", "doc_id").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = stored(corpus_pipeline.mixture(spark, docs, ""), "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 3
+    got = corpus_pipeline.sequences(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    assert [r.length for r in got] == [4096] * len(want)
+    assert [r.doc_id for r in got] == want
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 5, 17, 101, 1000])
 def test_permutation(spark, n):
     p = Permutation(n, seed=3)
