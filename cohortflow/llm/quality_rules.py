@@ -39,42 +39,59 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id", label: str = "quality"
 
     Sequential covering: a rule grows by the condition that gains most on two thirds of the rows,
     then loses last conditions as long as that helps on the other third, and the rows it rejects
-    leave the table. Every step is one aggregate over all labelled rows; only counts for each
-    feature and split come back. Rows with a null label are left out. Without labels of both
-    kinds there are no rules.
+    leave the table. The rows of a rule that fails on the other third leave it too, so that they
+    don't hide other kinds of bad rows; after MOST_RULES failures in a row the list ends. Every step is one aggregate over all labelled rows; only
+    counts for each feature and split come back. Rows with a null label are left out. Without
+    labels of both kinds there are no rules.
     """
-    values = features()
     table = labelled.where(F.col(label).isNotNull())
     bad = (F.col(label) == 0).cast("int")
     table = stored(table.select(F.pmod(F.xxhash64(key), F.lit(3)).alias("third"), bad.alias("bad"), *COUNTS), "labelled")
-    levels = [i / SPLITS for i in range(1, SPLITS)]
-    found = table.agg(*(F.percentile_approx(v, levels, 10_000).alias(f) for f, v in values.items())).first()
-    splits = {f: sorted(set(found[f] or [])) for f in values}
-    # of each feature, how many splits lie below the value
-    place = lambda f: F.size(F.filter(F.array(*map(F.lit, splits[f])), lambda x: x < values[f]))
-    places = F.array(*(F.struct(F.lit(f).alias("feature"), place(f).alias("place")) for f in values if splits[f]))
 
     rules: list[list[Condition]] = []
-    rest = table
-    while len(rules) < MOST_RULES:
-        rule = _grown(rest.where("third < 2"), places, splits) if any(splits.values()) else []
+    rest, failed = table, 0
+    while len(rules) < MOST_RULES and failed < MOST_RULES:
+        rule = _grown(rest.where("third < 2"))
         if not rule:
             break
         heads = [rule[: i + 1] for i in range(len(rule))]
-        counts = rest.where("third = 2").agg(*(F.count_if(holds(h) & (F.col("bad") == b)) for h in heads for b in (1, 0))).first()
-        tested = list(zip(heads, counts[::2], counts[1::2]))
-        rule, right, wrong = max(tested, key=lambda x: (x[1] - x[2]) / max(1, x[1] + x[2]))
-        if right < SUPPORT or right < PRECISION * (right + wrong):
+        each = [F.count_if(holds(h) & (F.col("bad") == b)) for h in heads for b in (1, 0)]
+        bad, good, *counts = rest.where("third = 2").agg(F.count_if(F.col("bad") == 1), F.count_if(F.col("bad") == 0), *each).first()
+        if bad < SUPPORT:  # no rule can pass any more
             break
-        rules.append(rule)
-        rest = rest.where(~holds(rules[-1]))
+        tested = list(zip(heads, counts[::2], counts[1::2]))
+        passed = [x for x in tested if x[1] >= SUPPORT and x[1] >= PRECISION * (x[1] + x[2])]
+        if passed:
+            rule = max(passed, key=lambda x: (x[1] - x[2]) / (x[1] + x[2]))[0]
+            rules.append(rule)
+            failed = 0
+        else:  # the conditions that describe these rows best, all of them if none does better than chance
+            rule = max(reversed(tested), key=lambda x: max(0.0, _gain(x[1], x[2], bad, good)))[0]
+            failed += 1
+        rest = rest.where(~holds(rule))
     return rules
 
 
-def _grown(rows: DataFrame, places: Column, splits: dict[str, list[float]]) -> list[Condition]:
-    """The conjunction that adds, again and again, the condition with the highest information gain."""
+def _gain(p: int, n: int, bad: int, good: int) -> float:
+    """Information gained on ``p`` bad rows by leaving ``n`` of the good ones beside them."""
+    return p * (log2(p / (p + n)) - log2(bad / (bad + good))) if p else 0.0
+
+
+def _grown(rows: DataFrame) -> list[Condition]:
+    """The conjunction that adds, again and again, the condition with the highest information gain.
+
+    Splits are quantiles of the rows that the conjunction holds for, so they get finer with each condition.
+    """
+    values, levels = features(), [i / SPLITS for i in range(1, SPLITS)]
     rule: list[Condition] = []
     while len(rule) < MOST_CONDITIONS:
+        found = rows.agg(*(F.percentile_approx(v, levels, 10_000).alias(f) for f, v in values.items())).first()
+        splits = {f: sorted(set(found[f] or [])) for f in values}
+        if not any(splits.values()):
+            return rule
+        # of each feature, how many splits lie below the value
+        place = lambda f: F.size(F.filter(F.array(*map(F.lit, splits[f])), lambda x: x < values[f]))
+        places = F.array(*(F.struct(F.lit(f).alias("feature"), place(f).alias("place")) for f in values if splits[f]))
         each = rows.select("bad", F.inline(places))
         table: dict[str, dict[int, tuple[int, int]]] = {}
         for r in each.groupBy("feature", "place").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect():
@@ -88,11 +105,11 @@ def _grown(rows: DataFrame, places: Column, splits: dict[str, list[float]]) -> l
             for i, value in enumerate(splits[feature]):
                 low = [a + b for a, b in zip(low, counts.get(i, (0, 0)))]
                 for above, (p, n) in ((False, low), (True, (bad - low[0], good - low[1]))):
-                    if p and (gain := p * (log2(p / (p + n)) - log2(bad / (bad + good)))) > best:
+                    if (gain := _gain(p, n, bad, good)) > best:
                         best, chosen = gain, Condition(feature, above, value)
         if not chosen:
             return rule
-        value = features()[chosen.feature]  # move the limit to the middle of the gap in which it lies
+        value = values[chosen.feature]  # move the limit to the middle of the gap in which it lies
         low, high = rows.agg(F.max(F.when(value <= chosen.value, value)), F.min(F.when(value > chosen.value, value))).first()
         rule.append(chosen._replace(value=(low + high) / 2))
         rows = rows.where(rule[-1].column())

@@ -20,9 +20,9 @@ from cohortflow.llm.language_model import elias_fano, from_elias_fano, score_tex
 from cohortflow.llm.mixing import in_training_order, mix_sources, progress
 from cohortflow.llm.packing import Classes, pack_documents
 from cohortflow.llm.quality_model import fit_rules, score
-from cohortflow.llm.quality_rules import judge
+from cohortflow.llm.quality_rules import judge, learn_rules, verdict
 from cohortflow.llm.sharding import Permutation, assign_shards
-from cohortflow.llm.text_statistics import with_statistics
+from cohortflow.llm.text_statistics import COUNTS, with_statistics
 from cohortflow.llm.token_files import from_planes, read_tokens, to_planes, write_tokens
 from cohortflow.llm.tokens import Encoder
 
@@ -246,6 +246,19 @@ def test_quality_rules_and_scores_on_unseen_rows(spark):
     assert all((scores[i] >= 0.3) == bool(q) for i, q in labels) and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_a_rare_kind_is_found_beside_one_that_is_labelled_badly(spark):
+    rng, rows = random.Random(13), []
+    for i in range(6000):
+        rare, unsure = i % 50 == 0, i % 10 == 1  # one in ten of the unsure kind is labelled good
+        counts = dict.fromkeys(COUNTS, 0) | {"n_words": rng.randint(60, 600), "n_symbols": 30 * unsure}
+        counts |= {"word_chars": 5 * counts["n_words"], "n_capitals": int(5 * counts["n_words"] * (rng.uniform(0.15, 0.3) if rare else rng.uniform(0, 0.1)))}
+        rows.append((i, int(not (rare or unsure and i % 100 != 1)), rare, *counts.values()))
+    table = spark.createDataFrame(rows, ["doc_id", "quality", "rare", *COUNTS])
+    got = table.withColumn("rule", verdict(learn_rules(table))).where("n_symbols = 0").groupBy("rare").agg(F.count("rule"), F.count("*")).collect()
+    rejected = {r[0]: r[1] / r[2] for r in got}
+    assert rejected[True] > 0.95 and rejected[False] < 0.002
+
+
 def test_quality_without_labels(spark):
     docs = with_statistics(spark.createDataFrame(labelled_rows(20)[0], DOC))
     none = spark.createDataFrame([(1, None), (2, 1)], "doc_id bigint, quality int")
