@@ -43,15 +43,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as bigint) of every row; texts without words have 0."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as bigint) of every row; texts without words have 0."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [signed(fingerprint(text, shingle)) for text in texts_of(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(bits, pa.int64())], ["doc_id", "text_hash", "bits"])
 
-    ids = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col))
-    return ids.mapInArrow(mapped, "doc_id bigint, bits bigint")
+    ids = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col), F.xxhash64(text_col).alias("text_hash"))
+    return ids.mapInArrow(mapped, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def distances(bits: Column, block: int) -> Column:
@@ -92,6 +92,19 @@ def simhash_links(prints: DataFrame) -> DataFrame:
     return compared.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).union(tied)
 
 
+def _grouped(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """The fingerprints with ``first``, the smallest ``id`` and ``bits`` that links reach.
+
+    Each distinct fingerprint is a node of its own, so texts that share an id do not link by it.
+    """
+    each = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    prints = each.groupBy("bits").agg(F.min("doc_id").alias("id")).select("bits", F.struct("id", "bits").alias("node"))
+    prints = stored(prints, "distinct_fingerprints")
+    found = connected_components(simhash_links(prints.where("node.id is not null")))
+    named = prints.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("first"))
+    return each.join(named, "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every row.
 
@@ -100,20 +113,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", t
     any other. Equal fingerprints count as one, so groups of copies cost one comparison.
     A row with a null id gets the component of its fingerprint, null if it has no other row.
     """
-    each = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    prints = stored(each.groupBy("bits").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
-    found = connected_components(simhash_links(prints.where("node is not null")))
-    named = prints.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return each.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    found = _grouped(docs, shingle, id_col, text_col)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each group of near-duplicates, the one with the smallest id. Of rows that share an id one stays.
+    """One row of each group of near-duplicates, the one with the smallest id.
 
     Rows with a null id get one from their text, larger than common ids; so they yield to others.
+    Different texts that share an id are documents of their own.
     """
-    docs = without(docs, "_id")
+    docs = without(docs, "_id", "_hash")
     own = F.lit(1 << 62) + F.pmod(F.xxhash64(text_col), F.lit(1 << 61))
-    named = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("bigint"), own))
-    first = near_duplicates(named, shingle, "_id", text_col).where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return named.join(first, "_id", "left_semi").dropDuplicates(["_id"]).drop("_id")
+    named = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("bigint"), own)).withColumn("_hash", F.xxhash64(text_col))
+    first = _grouped(named, shingle, "_id", text_col).where("doc_id = first.id and bits = first.bits")
+    first = first.groupBy("doc_id", "bits").agg(F.min("text_hash").alias("_hash")).select(F.col("doc_id").alias("_id"), "_hash")
+    return named.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")

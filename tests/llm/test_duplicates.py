@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortflow.llm import simhash
 from cohortflow.llm.components import connected_components
 from cohortflow.llm.passages import remove_repeated_passages
-from cohortflow.llm.simhash import near_duplicates
+from cohortflow.llm.simhash import near_duplicates, without_near_duplicates
 from cohortflow.llm.vectors import near_vectors
 
 DOC = "doc_id bigint, text string"
@@ -101,6 +101,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(4)
+    a, b, c, d = (" ".join(f"w{rng.randrange(300)}" for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b.upper()), (2, a), (3, b), (4, c), (4, c), (5, d), (4, d), (None, c)]
+    kept = [(r.doc_id, r.text.lower()) for r in without_near_duplicates(spark.createDataFrame(rows, DOC)).collect()]
+    assert sorted(kept) == sorted([(1, a), (1, b), (4, c), (4, d)])
+
+
 def test_links_of_crowded_cells(spark, monkeypatch):
     rng = random.Random(8)
     prints = {0}
