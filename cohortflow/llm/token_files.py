@@ -103,4 +103,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                          "within": starts[:-1], "ids": data.cast(pa.binary())})
 
     read = stored.groupBy("part").applyInArrow(documents, "part int, doc_id bigint, within bigint, ids binary")
-    return read.join(F.broadcast(firsts), "part").select("doc_id", (F.col("first") + F.col("within")).alias("start"), "ids")
+    return read.join(firsts, "part").select("doc_id", (F.col("first") + F.col("within")).alias("start"), "ids")
