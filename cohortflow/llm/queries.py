@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.llm.centroids import cluster_vectors, with_inertia
 from cohortflow.llm.common import read_table, stored
+from cohortflow.llm.infilling import move_middles, original_text
 from cohortflow.llm.language_model import score_texts
 from cohortflow.llm.mixing import mix_sources
 from cohortflow.llm.packing import pack_documents
@@ -19,6 +21,7 @@ from cohortflow.llm.simhash import near_duplicates
 from cohortflow.llm.text_statistics import COUNTS, with_statistics, word_count
 from cohortflow.llm.token_files import read_tokens, write_tokens
 from cohortflow.llm.vectors import near_vectors
+from cohortflow.llm.warc import read_archives, write_archives
 from cohortflow.sinks.storage import new_run_dir
 
 #: Id that ends every document in the token files and sequences.
@@ -103,3 +106,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     placed = assign_shards(docs, ["doc_id", "text_crc32", "size"], shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents in fill-in-the-middle form, as digests of the new texts and of those restored from them."""
+    moved = move_middles(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read those back, and return each page's payload size, digest and record type."""
+    path = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings in 16 clusters, with the distances to their centroids."""
+    clustered = with_inertia(cluster_vectors(read_table(spark, data_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
