@@ -99,8 +99,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         sizes = rows["doc_sizes"].combine_chunks().flatten().to_numpy()
         starts = np.concatenate([[0], np.cumsum(sizes)])
         data = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts * 4), pa.py_buffer(ids)])
-        return pa.table({"part": pa.array(np.repeat(rows["part"][0].as_py(), len(sizes)), pa.int32()), "doc_id": rows["doc_ids"].combine_chunks().flatten(),
-                         "within": starts[:-1], "ids": data.cast(pa.binary())})
+        return pa.table({"doc_id": rows["doc_ids"].combine_chunks().flatten(), "start": rows["first"][0].as_py() + starts[:-1], "ids": data.cast(pa.binary())})
 
-    read = stored.groupBy("part").applyInArrow(documents, "part int, doc_id bigint, within bigint, ids binary")
-    return read.join(firsts, "part").select("doc_id", (F.col("first") + F.col("within")).alias("start"), "ids")
+    # The join deals compressed blocks by part, as the groups need them, so ids aren't shuffled again.
+    return stored.join(firsts, "part").groupBy("part").applyInArrow(documents, "doc_id bigint, start bigint, ids binary")
