@@ -42,8 +42,8 @@ def rights_digit(rights, position: int) -> Column:
 
 
 def rights_class_digits(class_name: str | None) -> str:
-    """Allowed digits of a class as a string ('' = any digit); raises on unknown names."""
-    name = (class_name or "all").strip().lower()
+    """Allowed digits of a class as a string ('' = any digit); without a name, of 'all'. Raises on unknown names."""
+    name = "all" if class_name is None else class_name.lower()
     if name not in S.RIGHTS_CLASSES:
         raise ValueError(f"unknown rights class: {class_name!r}")
     digits = S.RIGHTS_CLASSES[name]

@@ -28,6 +28,17 @@ def experiment_info(experiments: DataFrame, settings: Settings = S.DEFAULTS) ->
             ))
 
 
+def as_edited(experiments: DataFrame, edits: DataFrame, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """The catalogue at ``as_of``: each experiment with its latest edited configuration, even a null one.
+
+    Of edits in the same second the greatest edit id counts. Experiments without an edit keep theirs.
+    """
+    latest = (edits.where(F.col("edited_at") <= F.timestamp_seconds(F.lit(settings.as_of_epoch)))
+              .groupBy(F.col("exp_id").alias("id")).agg(F.max(F.struct("edited_at", "edit_id", "configuration")).alias("edit")))
+    text = F.when(F.col("edit").isNull(), F.col("configuration")).otherwise(F.col("edit.configuration"))
+    return experiments.join(latest, "id", "left").withColumn("configuration", text).select(*experiments.columns)
+
+
 def domain_of(name_col) -> F.Column:
     """Analysis domain whose '[domain]' prefix starts the name (exact case), else null."""
     expr = None

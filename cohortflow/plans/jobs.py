@@ -23,7 +23,8 @@ from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import (cumulative_table, cumulative_totals as running_totals,
                                              cumulative_variance as running_variance, densify_daily, to_long)
 from cohortflow.plans.pipeline import Run, single_scope_run
-from cohortflow.plans.scopes import ScopePlan, lenient_casts, scopes_for_experiment, scopes_from_catalog
+from cohortflow.plans.predicates import lenient_casts
+from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment, scopes_from_catalog
 from cohortflow.settings import Settings
 from cohortflow.sources.tables import Tables
 
@@ -32,6 +33,7 @@ FLAGSHIP_EXPERIMENT = 3056
 FLAGSHIP_CLIENT = "NXT_IOS"
 SECOND_EXPERIMENT = 3001
 DEFAULT_DOMAIN = "NX Monetization"
+SEGMENT_REJECTS = "exp_id bigint, client string, segment string, option string, reason string"
 CONVERSION_MEASURES = ["members", "subscriber_cnt", "buyer_cnt"]
 
 
@@ -63,6 +65,14 @@ def experiment_rejects(spark, base_dir, settings: Settings = S.DEFAULTS) -> Data
     return X.experiment_rejects(t.experiments, t.experiment_windows, settings)
 
 
+def segment_rejects(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Scopes of the edited catalogue that cannot run: one row for each faulty segment option, with the reason."""
+    t = tables(spark, base_dir)
+    catalog = X.as_edited(t.experiments, t.configuration_edits, settings)
+    plan = ScopePlan.compile(scopes_from_catalog(catalog, t.experiment_windows, settings), settings.billing_lookback_days)
+    return spark.createDataFrame(plan.rejects, SEGMENT_REJECTS)
+
+
 def experiment_scopes(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
     t = tables(spark, base_dir)
     return X.experiment_scopes(t.experiments, t.experiment_windows, settings)

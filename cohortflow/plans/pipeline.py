@@ -23,7 +23,8 @@ from cohortflow.operators import measures as M
 from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import cumulative_table, densify_daily
 from cohortflow.operators.significance import significance_table
-from cohortflow.plans.scopes import ScopePlan, lenient_casts, scopes_for_experiment
+from cohortflow.plans.predicates import lenient_casts
+from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment
 from cohortflow.settings import Settings
 from cohortflow.sources.tables import Tables
 

@@ -5,15 +5,13 @@ the experiment catalog, so they are code, not data: the catalog-sized scope list
 collected once, each distinct predicate text is analysed, and the jobs get one
 ``CASE`` over predicate ids. Rights classes become digit masks carried as columns, so
 they need no code at all. Only the scope list reaches the Spark driver; it grows with the
-experiment catalog, not with the logs. A predicate that Spark cannot analyse rejects its own
-scope and no other.
+experiment catalog, not with the logs. An option that Spark cannot run rejects its own scope
+and no other.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +20,8 @@ from pyspark.sql import types as T
 
 from cohortflow import settings as S
 from cohortflow.functions.columns import rights_class_digits
-from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.experiments import experiment_scopes, resolved_windows
-from cohortflow.schemas import INPUTS
+from cohortflow.plans.predicates import lenient_casts, predicate_faults, selected_table
 from cohortflow.settings import Settings
 
 PREDICATE_OPTIONS = ("uwf", "uhf", "swf", "shf")
@@ -66,32 +63,34 @@ class ScopePlan:
     scopes: list[Scope]
     predicates: dict[str, list[str]]
     ids: list[dict]
-    rejects: list[tuple[int, str, str, str]]
+    rejects: list[tuple[int, str, str, str, str]]  # exp_id, client, segment, option, reason
     variants: list[tuple]
 
     # ---- construction -------------------------------------------------
     @classmethod
     def compile(cls, scopes: list[Scope], lookback_days: int = 15) -> "ScopePlan":
-        check = _PredicateCheck()
+        texts = [(selected_table(o, sc.client), sc.options[o]) for sc in scopes for o in PREDICATE_OPTIONS
+                 if sc.options.get(o) is not None]
+        faults = predicate_faults(SparkSession.active(), texts) if texts else {}
         predicates: dict[str, list[str]] = {o: [] for o in PREDICATE_OPTIONS}
         ids, kept, rejects, variants = [], [], [], {}
         for sc in scopes:
-            try:
-                row = {}
-                for o in PREDICATE_OPTIONS:
-                    text = sc.options.get(o)
-                    if text is None:
-                        row[f"{o}_id"] = None
-                        continue
-                    check(o, text)
-                    if text not in predicates[o]:
-                        predicates[o].append(text)
-                    row[f"{o}_id"] = predicates[o].index(text)
-                for p, o in zip(S.RIGHTS_PRODUCTS, RIGHTS_OPTIONS):
+            row = {}
+            bad = {o: faults[key] for o in PREDICATE_OPTIONS
+                   if (key := (selected_table(o, sc.client), sc.options.get(o))) in faults}
+            for p, o in zip(S.RIGHTS_PRODUCTS, RIGHTS_OPTIONS):
+                try:
                     row[f"{p}_mask"] = rights_class_digits(sc.options.get(o))
-            except Exception as exc:  # a malformed segment is reported, not fatal
-                rejects.append((sc.exp_id, sc.client, sc.segment, f"bad_segment: {exc}"))
+                except ValueError as exc:
+                    bad[o] = str(exc)
+            if bad:
+                rejects += [(sc.exp_id, sc.client, sc.segment, o, fault) for o, fault in bad.items()]
                 continue
+            for o in PREDICATE_OPTIONS:
+                text = sc.options.get(o)
+                if text is not None and text not in predicates[o]:
+                    predicates[o].append(text)
+                row[f"{o}_id"] = None if text is None else predicates[o].index(text)
             lower = sc.sub_start - _dt.timedelta(days=lookback_days) if sc.sub_start else None
             vkey = (lower, sc.sub_end, row["swf_id"], row["shf_id"])
             row["variant_id"] = variants.setdefault(vkey, len(variants))
@@ -142,46 +141,6 @@ class ScopePlan:
         return sorted({sc.start_event for sc in self.scopes if sc.start_event is not None})
 
 
-class _PredicateCheck:
-    """Analyses each distinct predicate on an empty frame with the columns it will see; raises if Spark cannot."""
-
-    def __init__(self):
-        self.frames: dict[str, DataFrame] = {}
-        self.found: dict[tuple[str, str], Exception | None] = {}
-
-    def __call__(self, option: str, text: str) -> None:
-        if not self.frames:
-            self.frames = _predicate_frames(SparkSession.active())
-        if (option, text) not in self.found:
-            try:
-                with lenient_casts(SparkSession.active()):
-                    self.frames[option].where(F.expr(text).cast("boolean"))
-                self.found[option, text] = None
-            except Exception as exc:
-                self.found[option, text] = exc
-        if self.found[option, text] is not None:
-            raise self.found[option, text]
-
-
-def _predicate_frames(spark: SparkSession) -> dict[str, DataFrame]:
-    events = spark.createDataFrame([], T.StructType([*INPUTS["app_events"].fields, T.StructField("platform", T.IntegerType())]))
-    daily = spark.createDataFrame([], "dt date, unified_id long, variation int, exp_start_dt long, rights long, user_id long, "
-                                      "payment_account_id long, country string, auth int")
-    billing = spark.createDataFrame([], INPUTS["subscription_events"])
-    return {"uwf": events, "uhf": daily, "swf": billing, "shf": SUB.fold(billing)}
-
-
-@contextmanager
-def lenient_casts(spark: SparkSession) -> Iterator[None]:
-    """Conditions built inside give null where a cast fails, so that the row fails the predicate and not the job."""
-    before = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", before)
-
-
 def _epoch_date(seconds: int | None) -> _dt.date | None:
     return None if seconds is None else _dt.datetime.fromtimestamp(seconds, S.UTC).date()
 

@@ -32,6 +32,12 @@ INPUTS: dict[str, T.StructType] = {
         T.StructField("date_start", T.LongType()),
         T.StructField("date_end", T.LongType()),
     ]),
+    "configuration_edits": T.StructType([
+        T.StructField("edit_id", T.LongType()),
+        T.StructField("exp_id", T.LongType()),
+        T.StructField("edited_at", T.TimestampType()),
+        T.StructField("configuration", T.StringType()),
+    ]),
     "app_events": T.StructType([
         T.StructField("date", T.DateType()),
         T.StructField("datetime", T.TimestampType()),
@@ -129,6 +135,12 @@ ENROLMENT = T.StructType([
     T.StructField("auth", T.IntegerType()),
 ])
 
+# A person's first exposure of a day, as the first-exposure jobs return it.
+FIRST_EXPOSURE = T.StructType([
+    T.StructField("dt", T.DateType()),
+    *[f for f in ENROLMENT.fields if f.name not in ("exp_id", "client", "segment")],
+])
+
 MESSAGE_LOG = T.StructType([
     T.StructField("channel_id", T.StringType()),
     T.StructField("channel_type", T.StringType()),

@@ -28,6 +28,7 @@ DEFAULTS = {
                         experiment_event_start="Paywall View", configuration=None, clients="NXT_IOS",
                         clients_options=None),
     "experiment_windows": dict(id=7001, product="NX", date_start=epoch(2026, 4, 1), date_end=epoch(2026, 4, 20)),
+    "configuration_edits": dict(edit_id=1, exp_id=7001, edited_at=ts(2026, 4, 1), configuration=None),
     "app_events": dict(date=None, datetime=None, event="Paywall View", source="NXT_IOS", unified_id=1, user_id=0,
                        payment_account_id=0, item_id=0, rights=0, country="US", auth=0, experiment_ids=[7001],
                        experiment_variations=[1]),
