@@ -80,18 +80,21 @@ def resolved_windows(experiment_windows: DataFrame, settings: Settings = S.DEFAU
     )
 
 
-def experiment_rejects(experiments: DataFrame, experiment_windows: DataFrame,
-                       settings: Settings = S.DEFAULTS, domain: str | None = None) -> DataFrame:
-    """Due experiments a batch must skip, with the first reason that applies."""
-    due = active_experiments(experiments, settings, domain)
-    info = experiment_info(experiments, settings).select("id", "is_valid")
+def unusable_experiments(experiments: DataFrame, experiment_windows: DataFrame, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """Experiments of the product that cannot be analysed, with the first reason that applies."""
     has_window = (experiment_windows.where(F.col("product") == settings.product)
                   .select("id").distinct().withColumn("has_window", F.lit(True)))
     reason = (F.when(~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit("invalid_start_event"))
               .when(F.col("has_window").isNull(), F.lit("no_window")))
-    return (due.join(info, "id", "left").join(has_window, "id", "left")
-            .select("domain", "id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (experiment_info(experiments, settings).join(has_window, "id", "left")
+            .select("id", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
+def experiment_rejects(experiments: DataFrame, experiment_windows: DataFrame,
+                       settings: Settings = S.DEFAULTS, domain: str | None = None) -> DataFrame:
+    """Due experiments a batch must skip, with the first reason that applies."""
+    due = active_experiments(experiments, settings, domain)
+    return due.join(unusable_experiments(experiments, experiment_windows, settings), "id").select("domain", "id", "reason")
 
 
 def config_project_link(experiments: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ error function and the normal quantile of a constant level is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
@@ -57,6 +58,73 @@ CATALOG: tuple[Metric, ...] = (
 )
 
 
+#: Metric definitions as a table. Without clients a metric applies to all of them.
+DEFINITIONS = ("metric string, numerator string, denominator string, variance string, distribution string, "
+               "percentage boolean, clients array<string>")
+
+
+def compile_metrics(definitions: DataFrame, measures: Iterable[str]) -> tuple[list[Metric], list[tuple[str, str]]]:
+    """The metrics that a table of definitions states, and (name, reason) of those that cannot be evaluated.
+
+    A metric needs measures that exist, and either a variance measure, which takes precedence, or
+    the distribution 'bernoulli'. Of definitions that share a name only the first is used. The
+    table is a user's catalogue, so it is small.
+    """
+    have, metrics, unusable = set(measures), {}, []
+    for d in definitions.collect():
+        variance = d["variance"] or None
+        needed = [d["numerator"], d["denominator"], *([variance] if variance else [])]
+        unknown = [str(m) for m in needed if m not in have]
+        if not d["metric"]:
+            reason = "it has no name"
+        elif d["metric"] in metrics:
+            reason = "another metric has this name"
+        elif unknown:
+            reason = f"there is no measure {', '.join(unknown)}"
+        elif variance is None and d["distribution"] != "bernoulli":
+            reason = "it has neither a variance measure nor the distribution 'bernoulli'"
+        else:
+            clients = S.ALL_CLIENTS if d["clients"] is None else tuple(d["clients"])
+            metrics[d["metric"]] = Metric(d["metric"], d["numerator"], d["denominator"], bool(d["percentage"]), variance, clients)
+            continue
+        unusable.append((d["metric"], reason))
+    return list(metrics.values()), unusable
+
+
+def latest_tests(results: DataFrame) -> DataFrame:
+    """The row of the latest date of each scope, metric and test variation."""
+    keys = ["exp_id", "client", "segment", "metric", "test_variation"]
+    rest = F.struct("dt", "mean_0", "lift", "ci_low", "ci_high", "pvalue")
+    return results.groupBy(*keys).agg(F.max(rest).alias("last")).select(*keys, "last.*")
+
+
+def detectable_effects(results: DataFrame, target_lift: float = 5.0, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Per test, the smallest true effect that the data so far find with the given power, and how much more a target lift needs.
+
+    ``mde`` is in the unit of the means and ``mde_lift`` in percent of the control. ``data_factor``
+    times the present number of people detect ``target_lift`` percent. All are null without an interval.
+    """
+    z = normal_quantile(1 - alpha / 2)
+    se = (F.col("ci_high") - F.col("ci_low")) / (2 * z)
+    mde_lift = F.when(F.col("mean_0") != 0, 100 * F.col("mde") / F.abs("mean_0"))
+    return (latest_tests(results).withColumn("mde", (z + normal_quantile(power)) * se).withColumn("mde_lift", mde_lift)
+            .select("exp_id", "client", "segment", "metric", "test_variation", "dt", "lift", "mde", "mde_lift",
+                    F.pow(F.col("mde_lift") / target_lift, 2).alias("data_factor")))
+
+
+def findings(results: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Per test, the q-value of Benjamini and Hochberg over all tests, and whether it is within the false discovery ``rate``."""
+    tests = latest_tests(results).select("exp_id", "client", "segment", "metric", "test_variation", "dt", "lift", "pvalue")
+    # One row per distinct p-value of the catalogue's tests, so one task can put them in order.
+    each = tests.where("pvalue is not null").groupBy("pvalue").agg(F.count(F.lit(1)).alias("n"))
+    up = Window.partitionBy(F.lit(0)).orderBy("pvalue")
+    ranked = each.withColumn("rank", F.sum("n").over(up)).withColumn("m", F.sum("n").over(Window.partitionBy(F.lit(0))))
+    down = Window.partitionBy(F.lit(0)).orderBy(F.desc("pvalue"))
+    qvalues = ranked.select("pvalue", F.min(F.col("pvalue") * F.col("m") / F.col("rank")).over(down).alias("qvalue"))
+    return tests.join(qvalues, "pvalue", "left").select(
+        *tests.columns, "qvalue", F.coalesce(F.col("qvalue") <= rate, F.lit(False)).alias("finding"))
+
+
 def applicable(catalog, columns, client: str | None) -> list[Metric]:
     have = set(columns)
     out = []
@@ -79,8 +147,9 @@ def ratio_metrics(cumulative: DataFrame, client: str | None = None, catalog=CATA
     keys = keys or []
     metrics = applicable(catalog, cumulative.columns, client)
     if not metrics:
-        return cumulative.sparkSession.createDataFrame(
-            [], "dt date, variation int, metric string, mean double, variance double, n double")
+        none = [F.lit(None).cast(kind).alias(c) for c, kind in
+                (("metric", "string"), ("mean", "double"), ("variance", "double"), ("n", "double"))]
+        return cumulative.select(*keys, "dt", "variation", *none).limit(0)
     entries = []
     for m in metrics:
         num, den = F.col(m.numerator).cast("double"), F.col(m.denominator).cast("double")

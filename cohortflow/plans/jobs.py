@@ -548,83 +548,14 @@ def enrolment_incremental_load(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, clie
     return read_enrolments(spark, target, exp_id, client, S.DEFAULT_SEGMENT)
 
 
-def enrolled_from_table(run: Run, target: str) -> DataFrame:
-    """Stored enrolments of the run's scopes, tagged with scope_id and variant_id."""
-    stored = run.spark.read.schema(_enrolment_schema()).parquet(target)
-    sc = F.broadcast(run.scopes().select("scope_id", "variant_id", "exp_id", "client", "segment"))
-    return stored.join(sc, ["exp_id", "client", "segment"])
-
-
-def write_scope_tables(run: Run, root: str, enrolled: DataFrame) -> DataFrame:
-    """Cumulative long table and significance results, each replacing its scopes' months.
-
-    Both are computed for all scopes in one plan and staged once; each scope's months are
-    then replaced by a static-partition overwrite read from the stage.
-    """
-    import os
+def append_new_people(enrolled: DataFrame, target: str) -> None:
+    """Append the enrolments of people who have none yet in their scope; nobody enrolled is revised."""
     from cohortflow.sinks import storage as ST
-    spark = run.spark
-    daily = run.daily_metrics(enrolled)
-    wide = cumulative_table(densify_daily(daily, M.MEASURES, M.SCOPE), M.MEASURES, M.SCOPE)
-    long = to_long(wide, M.MEASURES, [*M.SCOPE, "dt", "variation"]).withColumn("month", F.date_format("dt", "yyyyMM"))
-    results = (run.significance(wide).withColumn("month", F.date_format("dt", "yyyyMM")))
-    stage_long, stage_res = os.path.join(root, "stage-cumulative"), os.path.join(root, "stage-results")
-    results = ST.conform_output(results)
-    long.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_long)
-    results.write.mode("errorifexists").partitionBy("exp_id", "client", "segment").parquet(stage_res)
-    schemas = {stage_long: long.schema, stage_res: results.schema}
-    # Every scope of each experiment was recomputed, so one overwrite per experiment
-    # replaces all of its scopes' months.
-    for exp_id in sorted({sc.exp_id for sc in run.plan.scopes}):
-        for stage, table in ((stage_long, "exp_stats"), (stage_res, "exp_results")):
-            part = spark.read.schema(schemas[stage]).parquet(stage).where(F.col("exp_id") == exp_id)
-            ST.replace_experiment(part, os.path.join(root, table), exp_id)
-    return ST.read_scope_table(spark, os.path.join(root, "exp_results"), results.schema)
-
-
-def _report(spark, t: Tables, exp_ids: list[int], settings: Settings, root: str, rejects: DataFrame | None):
-    import os
-    scopes = scopes_from_catalog(t.experiments, t.experiment_windows, settings, exp_ids)
-    run = Run(t, ScopePlan.compile(scopes, settings.billing_lookback_days), settings)
-    bad_scopes = spark.createDataFrame(run.plan.rejects, "exp_id long, client string, segment string, reason string")
-    if rejects is not None:
-        bad = rejects.select(F.col("id").alias("exp_id"), F.lit(None).cast("string").alias("client"),
-                             F.lit(None).cast("string").alias("segment"), "reason").unionByName(bad_scopes)
-    else:
-        bad = bad_scopes
-    bad.write.mode("errorifexists").parquet(os.path.join(root, "rejects"))
-    if not run.plan.scopes:
-        return spark.createDataFrame([], "exp_id long, client string, segment string").select(
-            "*", *[F.lit(None).alias(c) for c in T.RESULT_COLUMNS]).limit(0)
-    target = os.path.join(root, "enrolments")
-    load_enrolments(run, target)
-    results = write_scope_tables(run, root, enrolled_from_table(run, target))
-    wanted = spark.createDataFrame([(s.exp_id, s.client, s.segment) for s in run.plan.scopes],
-                                   "exp_id long, client string, segment string")
-    return results.join(F.broadcast(wanted), ["exp_id", "client", "segment"]).select(*M.SCOPE, *T.RESULT_COLUMNS)
-
-
-def experiment_report(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Settings = S.DEFAULTS) -> DataFrame:
-    """Whole run for one experiment over all its clients and segments, stored and returned."""
-    from cohortflow.sinks import storage as ST
-    t = tables(spark, base_dir)
-    info = X.experiment_info(t.experiments.where(F.col("id") == exp_id), settings)
-    has_window = t.experiment_windows.where((F.col("id") == exp_id) & (F.col("product") == settings.product))
-    reason = (F.when(~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit("invalid_start_event"))
-              .when(F.lit(has_window.limit(1).count() == 0), F.lit("no_window")))
-    rejects = info.select("id", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return _report(spark, t, [exp_id], settings, ST.new_run_dir(spark, "experiment_report"), rejects)
-
-
-def experiment_batch(spark, base_dir, domain: str = DEFAULT_DOMAIN, settings: Settings = S.DEFAULTS) -> DataFrame:
-    """Experiment reports for every due experiment of a domain in one plan; invalid ones are reported."""
-    from cohortflow.sinks import storage as ST
-    t = tables(spark, base_dir)
-    due = X.active_experiments(t.experiments, settings, domain)
-    rejects = X.experiment_rejects(t.experiments, t.experiment_windows, settings, domain)
-    ids = [r["id"] for r in due.join(rejects, ["domain", "id"], "left_anti").select("id").collect()]
-    return _report(spark, t, sorted(ids), settings, ST.new_run_dir(spark, "experiment_batch"),
-                   rejects.select("id", "reason"))
+    spark, schema = enrolled.sparkSession, _enrolment_schema()
+    ST.create_if_absent(spark, target, schema, ST.SCOPE_PARTITIONS)
+    ST.finish_appends(spark, target, schema, [*M.SCOPE, "unified_id", "variation"], ST.SCOPE_PARTITIONS)
+    fresh = E.exclude_enrolled(enrolled, spark.read.schema(schema).parquet(target))
+    ST.append_staged(E.as_enrolments(fresh).withColumn("month", ST.month_of_epoch("exp_start_dt")), target, ST.SCOPE_PARTITIONS)
 
 
 def cumulative_daily(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,

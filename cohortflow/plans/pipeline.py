@@ -11,6 +11,7 @@ whatever the number of experiments.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from cohortflow.operators import enrolment as E
 from cohortflow.operators import measures as M
 from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import cumulative_table, densify_daily
-from cohortflow.operators.significance import significance_table
+from cohortflow.operators.significance import CATALOG, Metric, significance_table
 from cohortflow.plans.predicates import lenient_casts
 from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment
 from cohortflow.settings import Settings
@@ -174,10 +175,10 @@ class Run:
         dense = densify_daily(daily, M.MEASURES, SCOPE)
         return cumulative_table(dense, M.MEASURES, SCOPE)
 
-    def significance(self, cumulative: DataFrame | None = None) -> DataFrame:
+    def significance(self, cumulative: DataFrame | None = None, catalog: Iterable[Metric] = CATALOG) -> DataFrame:
         cumulative = self.cumulative() if cumulative is None else cumulative
         return significance_table(cumulative, None, self.settings.control_variation, self.settings.alpha,
-                                  keys=SCOPE)
+                                  catalog, keys=SCOPE)
 
 
 def single_scope_run(tables: Tables, exp_id: int, client: str, settings: Settings = S.DEFAULTS,

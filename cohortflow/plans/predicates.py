@@ -71,7 +71,7 @@ def _fault(exc: Exception) -> str:
         while cause.getCause() is not None:
             cause = cause.getCause()
         return str(cause.toString())
-    return str(exc) or type(exc).__name__
+    return exc.getMessage().strip() or type(exc).__name__
 
 
 def predicate_faults(spark: SparkSession, wanted: Iterable[tuple[str, str]]) -> dict[tuple[str, str], str]:

@@ -141,6 +141,29 @@ FIRST_EXPOSURE = T.StructType([
     *[f for f in ENROLMENT.fields if f.name not in ("exp_id", "client", "segment")],
 ])
 
+_SCOPE = [T.StructField("exp_id", T.LongType()), T.StructField("client", T.StringType()), T.StructField("segment", T.StringType())]
+
+# Significance results: one row per scope, date, metric and test variation.
+RESULTS = T.StructType([
+    *_SCOPE,
+    T.StructField("dt", T.DateType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("variation_pair", T.StringType()),
+    T.StructField("control_variation", T.IntegerType()),
+    T.StructField("test_variation", T.IntegerType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("mean_0", "mean_1", "mean_diff", "lift", "ci_low", "ci_high", "pvalue")],
+    *[T.StructField(c, T.StringType()) for c in ("numerator", "denominator", "variance", "distribution", "percentage")],
+])
+
+# Cumulative measures in long form.
+STATISTICS = T.StructType([
+    *_SCOPE,
+    T.StructField("dt", T.DateType()),
+    T.StructField("variation", T.IntegerType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 MESSAGE_LOG = T.StructType([
     T.StructField("channel_id", T.StringType()),
     T.StructField("channel_type", T.StringType()),
