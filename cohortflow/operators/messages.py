@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
+from cohortflow.functions.columns import join_null_safe
 
 MESSAGE_COLUMNS = ["channel_id", "channel_type", "thread_ts", "message_ts", "message_dt", "user_id", "user_name",
                    "is_bot", "bot_user_id", "reply_to_message_ts", "text", "text_sha256"]
@@ -28,7 +29,7 @@ _process_key: str | None = None
 
 
 def message_key(spark: SparkSession) -> str:
-    """Key for the message log: the session's ``spark.cohortflow.messageKey`` or one per process."""
+    """The session's ``spark.cohortflow.messageKey``, or one per process for logs that no other process reads."""
     global _process_key
     key = spark.conf.get("spark.cohortflow.messageKey", None)
     if key:
@@ -64,8 +65,25 @@ def stored_order(raw: DataFrame) -> DataFrame:
                                              F.col("_metadata.row_index").alias("i")))
 
 
+def ts_number(ts: Column) -> Column:
+    """A message stamp as decimal seconds; null if it is no number or no time between the years 1 and 9999."""
+    number = ts.try_cast("decimal(20,6)")
+    return F.when(number.between(-62135596800, 253402300799), number)
+
+
 def ts_seconds(ts: Column) -> Column:
-    return F.floor(ts.cast("decimal(20,6)")).cast("long")
+    return F.floor(ts_number(ts)).cast("long")
+
+
+def _month(message_dt: Column) -> Column:
+    return F.date_format(message_dt, "yyyyMM")
+
+
+def same_months(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The part of the stored log that can hold the keys of ``raw``: a stamp decides its month, so few partitions are read."""
+    months = [r["m"] for r in raw.select(_month(F.timestamp_seconds(ts_seconds(F.col("ts")))).alias("m")).distinct().collect()]
+    found = F.col("month").isin(*[m for m in months if m is not None])
+    return stored.where(found | F.col("month").isNull() if None in months else found)
 
 
 def user_label(users: DataFrame) -> DataFrame:
@@ -134,14 +152,15 @@ def to_stored(rows: DataFrame, key: str) -> DataFrame:
         *[c for c in MESSAGE_COLUMNS if c != "text" and c != "text_sha256"],
         encrypt(F.col("text")).alias("text_encrypted"), "text_sha256",
         F.current_timestamp().alias("created_at"),
-        F.date_format("message_dt", "yyyyMM").alias("month"))
+        _month(F.col("message_dt")).alias("month"))
 
 
 def read_log(stored: DataFrame, key: str) -> DataFrame:
-    """The stored log with text decrypted."""
+    """The stored log with text decrypted; another key than the log's raises an error."""
     dec = with_key(stored, key)
     return dec.select(*[c for c in MESSAGE_COLUMNS if c != "text" and c != "text_sha256"],
-                      decrypt(F.col("text_encrypted")).alias("text"), "text_sha256", "created_at") \
+                      F.aes_decrypt(F.unbase64("text_encrypted"), F.col("_key"), F.lit("GCM")).cast("string").alias("text"),
+                      "text_sha256", "created_at") \
         .select(*MESSAGE_COLUMNS, "created_at")
 
 
@@ -204,6 +223,42 @@ def classify(log: DataFrame, owner: str = S.AGENT_OWNER_ID, mention: str = S.BOT
     return log.where(F.col("is_bot") == 0).select("channel_id", "message_ts", label.alias("label"), arg.alias("arg"))
 
 
+def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``keys`` and ``median`` of a decimal column with six places; the mean of the two middle values of an even number.
+
+    Groups may be of any size. Equal values are counted first; then whole seconds are ranked, and
+    values only within the one or two seconds that hold the middle, which have a million at most.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n")).withColumn("_s", F.floor(value))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_s"))
+    seconds = (counts.groupBy(*keys, "_s").agg(F.sum("n").alias("_n")).withColumn("_upto", upto)
+               .withColumn("_all", F.sum("_n").over(Window.partitionBy(*keys))))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    holds = lambda rank, upto, n: (rank <= F.col(upto)) & (rank > F.col(upto) - F.col(n))
+    middle = seconds.where((low <= F.col("_upto")) & (high > F.col("_upto") - F.col("_n")))
+    near = join_null_safe(counts, middle, [*keys, "_s"], "inner")
+    ranked = near.withColumn("_at", F.col("_upto") - F.col("_n") + F.sum("n").over(Window.partitionBy(*keys, "_s").orderBy(value)))
+    pick = lambda rank: F.max(F.when(holds(rank, "_at", "n"), F.col(value)))
+    return ranked.groupBy(*keys).agg(((pick(low) + pick(high)) / 2).alias("median"))
+
+
+def response_times(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per day and label: user messages, how many a bot answered in their channel, and the median and longest wait in seconds.
+
+    A message waits for the earliest of its answers. Waits below 0, or with a stamp that is no
+    number, don't count, but the message does as answered.
+    """
+    answers = (log.where((F.col("is_bot") == 1) & (F.col("reply_to_message_ts") != ""))
+               .groupBy("channel_id", F.col("reply_to_message_ts").alias("message_ts"))
+               .agg(F.min(ts_number(F.col("message_ts"))).alias("first"), F.lit(1).alias("answered")))
+    wait = F.col("first") - ts_number(F.col("message_ts"))
+    asked = (log.where(F.col("is_bot") == 0).join(labels, KEY).join(answers, KEY, "left")
+             .select(F.to_date("message_dt").alias("day"), "label", "answered", F.when(wait >= 0, wait).cast("decimal(20,6)").alias("wait")))
+    totals = asked.groupBy("day", "label").agg(F.count(F.lit(1)).alias("asked"), F.count("answered").alias("answered"), F.max("wait").alias("longest"))
+    return (join_null_safe(totals, exact_median(asked, ["day", "label"], "wait"), ["day", "label"], "left")
+            .select("day", "label", "asked", "answered", F.col("median").cast("double").alias("median_wait"), F.col("longest").cast("double").alias("longest_wait")))
+
+
 def raw_pool(raw: DataFrame) -> DataFrame:
     """Raw events, one per (channel, ts), first delivery in stored order."""
     raw = stored_order(raw).where(F.col("channel").isNotNull() & F.col("ts").isNotNull())
@@ -218,18 +273,22 @@ def context_sections(triggers: DataFrame, pool: DataFrame, history_limit: int =
 
     ``triggers`` has trigger_channel, trigger_ts and raw_thread_ts. A trigger's candidates
     are one channel's messages of the last week (history) or of one thread, so each
-    window partition holds at most those.
+    window partition holds at most those. History joins by channel and day, and threads by
+    channel and thread, so a busy channel is spread over many tasks.
     """
-    p = pool.withColumn("_tsn", F.col("ts").cast("decimal(20,6)"))
-    t = triggers.withColumn("_tn", F.col("trigger_ts").cast("decimal(20,6)"))
-    hist = (t.join(p, (p["channel"] == t["trigger_channel"])
-                   & p["_tsn"].between(t["_tn"] - lookback_seconds, t["_tn"]))
+    p = pool.withColumn("_tsn", ts_number(F.col("ts")))
+    t = triggers.withColumn("_tn", ts_number(F.col("trigger_ts")))
+    day = lambda x: F.floor(x / S.DAY).cast("long")
+    days = t.withColumn("_day", F.explode(F.sequence(day(F.col("_tn") - lookback_seconds), day(F.col("_tn")))))
+    hist = (days.join(p.withColumnRenamed("channel", "trigger_channel").withColumn("_day", day(F.col("_tsn"))), ["trigger_channel", "_day"])
+            .where(F.col("_tsn").between(F.col("_tn") - lookback_seconds, F.col("_tn")))
             .withColumn("_r", F.row_number().over(
                 Window.partitionBy("trigger_channel", "trigger_ts").orderBy(F.desc("_tsn"), F.desc("ts"))))
             .where(F.col("_r") <= history_limit).withColumn("section", F.lit("history")))
-    threaded = t.where(F.col("raw_thread_ts").isNotNull() & (F.col("raw_thread_ts") != ""))
-    thread = (threaded.join(p, (p["channel"] == threaded["trigger_channel"])
-                            & ((p["ts"] == threaded["raw_thread_ts"]) | (p["thread_ts"] == threaded["raw_thread_ts"])))
+    # A message belongs to the thread it starts and to the one it is in; of the same name it counts once.
+    member = p.withColumn("raw_thread_ts", F.explode(F.array_distinct(F.array_compact(F.array("ts", "thread_ts")))))
+    thread = (t.where(F.col("raw_thread_ts") != "")
+              .join(member.withColumnRenamed("channel", "trigger_channel"), ["trigger_channel", "raw_thread_ts"])
               .withColumn("_r", F.row_number().over(
                   Window.partitionBy("trigger_channel", "trigger_ts").orderBy("_tsn", "ts")))
               .where(F.col("_r") <= thread_limit).withColumn("section", F.lit("thread")))

@@ -25,11 +25,12 @@ def ingest(raw: DataFrame, users: DataFrame, log_path: str, key: str, staging_pa
     """Append the first delivery of every key the log at ``log_path`` lacks; return those rows.
 
     New rows are first written to ``staging_path`` (which also cuts the plan's lineage),
-    then appended to the log partitioned by month. Re-running appends nothing.
+    then appended to the log partitioned by month. Re-running appends nothing. Only the months
+    that ``raw`` holds are read from the log.
     """
     spark = raw.sparkSession
     ST.create_if_absent(spark, log_path, MESSAGE_LOG, ["month"])
-    stored = spark.read.schema(MESSAGE_LOG).parquet(log_path)
+    stored = MSG.same_months(spark.read.schema(MESSAGE_LOG).parquet(log_path), raw)
     fresh = MSG.new_messages(MSG.message_normalize(raw, users), stored).drop("_order")
     MSG.to_stored(fresh, key).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.schema(MESSAGE_LOG).parquet(staging_path)
@@ -87,6 +88,13 @@ def message_classify(spark, base_dir) -> DataFrame:
     return MSG.classify(logical_log(t.raw_messages, t.chat_users))
 
 
+def bot_response_times(spark, base_dir) -> DataFrame:
+    """Per day and kind of request, how many user messages the bot answered and how long people waited."""
+    t = tables(spark, base_dir)
+    log = logical_log(t.raw_messages, t.chat_users)
+    return MSG.response_times(log, MSG.classify(log))
+
+
 def _context_parts(t: Tables):
     log = logical_log(t.raw_messages, t.chat_users)
     pool = MSG.raw_pool(t.raw_messages)

@@ -1,14 +1,14 @@
 """Structured Streaming versions of enrolment, hourly subscription counts and message ingest.
 
-Each stream reads its log as files in stored order and applies its batch twin inside
-``foreachBatch``; the stored table is the state, so a redelivery or a late row of any age
-is caught by an anti-join against it, and a replayed batch appends nothing twice.
+Each stream reads its log as files in stored order. Hourly counts and messages apply their batch
+twin inside ``foreachBatch``; the stored table is the state, so a redelivery or a late row of any age
+is caught by an anti-join against the days or months it concerns, and a replayed batch appends
+nothing twice. Enrolment waits until a run has read everything, since a late row can move a first day.
 Progress is kept in a checkpoint folder, so a stopped stream resumes where it left off.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,74 +52,52 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Ascending numbers of the complete ``name=<number>`` folders in ``path``."""
+    found = [n for n in _children(spark, path) if n.startswith(f"{name}=")]
+    return sorted(int(n.split("=")[1]) for n in found if ST.exists(spark, os.path.join(path, n, "_SUCCESS")))
+
+
 def enrolment_stream(spark: SparkSession, base_dir: str, root: str, exp_id: int, client: str,
-                     settings: Settings = S.DEFAULTS, hold_days: int = 3,
-                     max_files_per_trigger: int | None = None) -> str:
-    """Keep the enrolment table at ``root``/enrolments current from a stream of app events.
-
-    Each batch stores its partial first exposures (earliest event per day, person and
-    variation) under its batch id. Days older than the newest day seen minus
-    ``hold_days`` are closed: people not yet enrolled enrol on their first closed day.
-    Enrolled people are never revised, so after each commit their partials are dropped:
-    the remaining candidates are written as a compacted generation, and later commits
-    read only the latest generation and newer batches. When the stream is drained every
-    day is closed.
+                     settings: Settings = S.DEFAULTS, max_files_per_trigger: int | None = None) -> str:
+    """Bring the enrolment table at ``root``/enrolments up to date with a stream of app events.
+
+    A run reads what is there when it starts. Each batch only stores its first exposures (the
+    earliest event per day, person and variation) under its batch id, so a repeated batch replaces
+    itself. Once all batches are read, the run merges them with what earlier runs left and enrols
+    people who have no enrolment yet, on their first day. So neither the split into batches nor late
+    rows change anything, and nobody enrolled by an earlier run is revised. A run that stopped is
+    taken up again where it was.
+
+    First exposures of people who did not enrol are kept in one folder for the next run.
     """
     t = _tables(spark, base_dir)
     run = single_scope_run(t, exp_id, client, settings)
     scopes = run.scopes()
-    partial_path = os.path.join(root, "partials")
-    compact_path = os.path.join(root, "compacted")
-    target = os.path.join(root, "enrolments")
-    from cohortflow.plans.jobs import _enrolment_schema
-    schema = _enrolment_schema()
-    ST.create_if_absent(spark, target, schema, ST.SCOPE_PARTITIONS)
+    from cohortflow.plans.jobs import _enrolment_schema, append_new_people
+    batches, waiting, target = (os.path.join(root, name) for name in ("batches", "waiting", "enrolments"))
     keys = ["scope_id", "exp_id", "client", "segment", "dt", "unified_id", "variation"]
 
-    def live_partials() -> tuple[DataFrame | None, int]:
-        gens = sorted(int(n.split("=")[1]) for n in _children(spark, compact_path) if n.startswith("upto="))
-        upto = gens[-1] if gens else -1
-        paths = [os.path.join(compact_path, f"upto={upto}")] if gens else []
-        paths += [os.path.join(partial_path, n) for n in _children(spark, partial_path)
-                  if n.startswith("batch=") and int(n.split("=")[1]) > upto]
-        if not paths:
-            return None, upto
-        return spark.read.schema(FIRST_SCHEMA).parquet(*paths), upto
-
-    def commit(limit_day: _dt.date | None, tag: str, batch_id: int | None) -> None:
-        parts, _ = live_partials()
-        if parts is None:
-            return
-        merged = parts.groupBy(*keys).agg(F.min("f").alias("f"))
-        closed = merged if limit_day is None else merged.where(F.col("dt") <= F.lit(limit_day))
-        daily = (closed.where(F.to_date(F.col("f.datetime")) == F.col("dt"))
-                 .select(*keys, F.unix_seconds("f.datetime").alias("exp_start_dt"), "f.rights", "f.user_id",
-                         "f.payment_account_id", "f.country", "f.auth"))
-        daily = E.daily_segment_filter(daily, run.plan, scopes)
-        stored = spark.read.schema(schema).parquet(target)
-        fresh = E.enrol_first_day(E.exclude_enrolled(daily, stored))
-        staging = os.path.join(root, f"staging-{tag}")
-        (E.as_enrolments(fresh).withColumn("month", ST.month_of_epoch("exp_start_dt"))
-         .write.mode("overwrite").parquet(staging))
-        ST.append(spark.read.schema(schema).parquet(staging), target, ST.SCOPE_PARTITIONS)
-        if batch_id is not None:
-            enrolled = spark.read.schema(schema).parquet(target).select("exp_id", "client", "segment", "unified_id")
-            remaining = merged.join(enrolled.distinct(), ["exp_id", "client", "segment", "unified_id"], "left_anti")
-            remaining.write.mode("overwrite").parquet(os.path.join(compact_path, f"upto={batch_id}"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = E.exposure_rows(batch, run.plan, scopes, E.APP, True, [client])
         attrs = F.struct("datetime", "rights", "user_id", "payment_account_id", "country", "auth")
-        part = rows.groupBy(*keys).agg(F.min(attrs).alias("f"))
-        # Overwriting this batch's own folder makes a replayed batch idempotent.
-        part.write.mode("overwrite").parquet(os.path.join(partial_path, f"batch={batch_id}"))
-        newest = batch.agg(F.max("date")).first()[0]
-        if newest is not None:
-            commit(newest - _dt.timedelta(days=hold_days), f"b{batch_id}", batch_id)
+        rows.groupBy(*keys).agg(F.min(attrs).alias("f")).write.mode("overwrite").parquet(os.path.join(batches, f"batch={batch_id}"))
 
     stream = read_stream(spark, base_dir, "app_events", max_files_per_trigger)
-    _run_stream(stream, handle, os.path.join(root, "checkpoint"), f"enrolment_{exp_id}_{client}")
-    commit(None, "final", None)
+    _run_stream(stream, store, os.path.join(root, "checkpoint"), f"enrolment_{exp_id}_{client}")
+
+    before = _numbers(spark, waiting, "upto")[-1:]
+    new = [n for n in _numbers(spark, batches, "batch") if not before or n > before[0]]
+    paths = [os.path.join(waiting, f"upto={n}") for n in before] + [os.path.join(batches, f"batch={n}") for n in new]
+    first = spark.read.schema(FIRST_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], FIRST_SCHEMA)
+    merged = first.groupBy(*keys).agg(F.min("f").alias("f"))
+    daily = (merged.where(F.to_date(F.col("f.datetime")) == F.col("dt"))
+             .select(*keys, F.unix_seconds("f.datetime").alias("exp_start_dt"), "f.rights", "f.user_id",
+                     "f.payment_account_id", "f.country", "f.auth"))
+    append_new_people(E.enrol_first_day(E.daily_segment_filter(daily, run.plan, scopes)), target)
+    if new:
+        enrolled = spark.read.schema(_enrolment_schema()).parquet(target)
+        E.exclude_enrolled(merged, enrolled).select(*merged.columns).write.mode("overwrite").parquet(os.path.join(waiting, f"upto={new[-1]}"))
     return target
 
 
@@ -153,7 +131,7 @@ def hourly_stream(spark: SparkSession, base_dir: str, root: str, max_files_per_t
         # Days this batch touches: recounted even when a replayed batch adds no key.
         days = [r["day"] for r in keys.select("day").distinct().collect()]
         if ST.exists(spark, keys_path):
-            stored = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
+            stored = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).where(F.col("day").isin(*days))
             keys = keys.join(stored, ["hour", "platform", "subscription_id", "product_code", "day"], "left_anti")
         staging = os.path.join(root, f"staging-{batch_id}")
         keys.write.mode("overwrite").parquet(staging)
@@ -196,7 +174,7 @@ def message_stream(spark: SparkSession, base_dir: str, root: str, key: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         ordered = batch.withColumn("_order", F.struct(F.lit(batch_id).alias("b"), F.col("_file").alias("f"),
                                                       F.col("_row").alias("i"))).drop("_file", "_row")
-        stored = spark.read.schema(MESSAGE_LOG).parquet(log_path)
+        stored = MSG.same_months(spark.read.schema(MESSAGE_LOG).parquet(log_path), batch)
         fresh = MSG.new_messages(MSG.message_normalize(ordered, users), stored).drop("_order")
         staging = os.path.join(root, f"staging-{batch_id}")
         MSG.to_stored(fresh, key).write.mode("overwrite").parquet(staging)

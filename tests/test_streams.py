@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators import messages as MSG
@@ -15,15 +17,16 @@ from cohortflow.plans import message_jobs as MJ
 from cohortflow.plans import report_jobs as RJ
 from cohortflow.sinks import storage as ST
 from cohortflow.streaming import jobs as SJ
+from tests.worlds import build, ts
 
 TABLES = ["experiments", "experiment_windows", "app_events", "subscription_events", "raw_messages", "chat_users",
           "heartbeats"]
 
 
-def _split_copy(src: str, table: str, parts: int) -> str:
+def _split_copy(src: str, table: str, parts: int, tables: list[str] = TABLES) -> str:
     """A data folder whose ``table`` is a folder of ``parts`` files in stored order."""
     dst = tempfile.mkdtemp(prefix="split-", dir="/tmp")
-    for t in TABLES:
+    for t in tables:
         if t != table:
             shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
@@ -31,7 +34,7 @@ def _split_copy(src: str, table: str, parts: int) -> str:
     os.makedirs(folder)
     step = (data.num_rows + parts - 1) // parts
     for i in range(parts):
-        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"), coerce_timestamps="us")
         os.utime(os.path.join(folder, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
     return dst
 
@@ -67,32 +70,46 @@ def test_hourly_stream_equals_batch(spark, sf001):
 def test_enrolment_stream_equals_first_day_rule(spark, sf001):
     split = _split_copy(sf001, "app_events", 3)
     root = ST.new_run_dir(spark, "test-stream-enrol")
-    target = SJ.enrolment_stream(spark, split, root, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT,
-                                 hold_days=400, max_files_per_trigger=1)
-    streamed = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
-    assert streamed == sorted(tuple(r) for r in jobs.enrol_first_day(spark, sf001).collect())
-
-
-def test_enrolment_stream_commits_and_compacts_mid_stream(spark, sf001):
-    """With rows in time order, days close during the stream and the result still equals the batch rule."""
-    import pyarrow.compute as pc
-    dst = tempfile.mkdtemp(prefix="sorted-", dir="/tmp")
-    for t in TABLES:
-        if t != "app_events":
-            shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
-    data = pq.read_table(os.path.join(sf001, "app_events.parquet"))
-    data = data.take(pc.sort_indices(data, sort_keys=[("datetime", "ascending")]))
-    data = data.filter(pc.equal(pc.cast(data["datetime"], "date32"), data["date"]))
-    folder = os.path.join(dst, "app_events.parquet")
-    os.makedirs(folder)
-    step = (data.num_rows + 3) // 4
-    for i in range(4):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(data.slice(i * step, step), path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    root = ST.new_run_dir(spark, "test-stream-compact")
-    target = SJ.enrolment_stream(spark, dst, root, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT,
-                                 hold_days=1, max_files_per_trigger=1)
-    assert os.listdir(os.path.join(root.replace("file:", "", 1), "compacted"))
-    streamed = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
-    assert streamed == sorted(tuple(r) for r in jobs.enrol_first_day(spark, dst).collect())
+    for _ in range(2):  # the second run finds nothing new
+        target = SJ.enrolment_stream(spark, split, root, jobs.FLAGSHIP_EXPERIMENT, jobs.FLAGSHIP_CLIENT, max_files_per_trigger=1)
+        streamed = sorted(tuple(r) for r in jobs.read_enrolments(spark, target).collect())
+        assert streamed == sorted(tuple(r) for r in jobs.enrol_first_day(spark, sf001).collect())
+
+
+def _events_world(spark, rows) -> str:
+    """A made-up experiment whose app events are stored one row a file, in this order."""
+    folder = build(spark, {"experiments": [dict(date_end=0)], "experiment_windows": [dict(date_end=0)],
+                           "app_events": [dict(datetime=ts(2026, *day, 9), unified_id=i, experiment_variations=[v]) for i, v, *day in rows]})
+    return _split_copy(folder, "app_events", len(rows), [t for t in TABLES if os.path.exists(os.path.join(folder, f"{t}.parquet"))])
+
+
+def _enrolled(spark, target):
+    return sorted((r.unified_id, r.variation, str(dt.datetime.fromtimestamp(r.exp_start_dt, dt.timezone.utc).date())[5:])
+                  for r in jobs.read_enrolments(spark, target).collect())
+
+
+def test_late_rows_one_a_file_and_a_stop_in_between(spark, monkeypatch):
+    """The first day counts however late it comes, also when the run stops before it enrols people."""
+    folder = _events_world(spark, [(1, 2, 5, 30), (2, 1, 4, 3), (1, 1, 4, 2), (1, 2, 4, 2), (2, 2, 4, 9)])
+    root = ST.new_run_dir(spark, "test-stream-late")
+    stream = lambda: SJ.enrolment_stream(spark, folder, root, 7001, "NXT_IOS", max_files_per_trigger=1)
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "append_new_people", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream()
+    assert _enrolled(spark, stream()) == [(1, 1, "04-02"), (1, 2, "04-02"), (2, 1, "04-03")]
+
+
+def test_later_runs_add_people_and_revise_nobody(spark):
+    folder = _events_world(spark, [(1, 2, 4, 20), (2, 1, 4, 3), (3, 1, 4, 25), (1, 1, 4, 2), (3, 2, 4, 4)])
+    files = os.path.join(folder, "app_events.parquet")
+    late = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    for name in ("part-002.parquet", "part-003.parquet", "part-004.parquet"):
+        shutil.move(os.path.join(files, name), late)
+    root = ST.new_run_dir(spark, "test-stream-later")
+    stream = lambda: SJ.enrolment_stream(spark, folder, root, 7001, "NXT_IOS", max_files_per_trigger=1)
+    first = [(1, 2, "04-20"), (2, 1, "04-03")]
+    assert _enrolled(spark, stream()) == first
+    for name in os.listdir(late):
+        shutil.copy2(os.path.join(late, name), files)
+    assert _enrolled(spark, stream()) == first + [(3, 2, "04-04")]
