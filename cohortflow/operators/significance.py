@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
@@ -199,6 +199,17 @@ def z_test(pairs: DataFrame, alpha: float = 0.05, keys: list[str] | None = None)
     )
 
 
+def pvalue_against_control(mean: str, variance: Column, n: str, scope: list[str], control: int = 1) -> Column:
+    """P-value of the z-test of each variation's mean against the control's, for tables of one row per scope and variation.
+
+    Null for the control, without it, and where the total variance is not positive.
+    """
+    of_control = lambda c: F.max(F.when(F.col("variation") == control, c)).over(Window.partitionBy(*scope))
+    root = F.try_divide(of_control(variance), of_control(F.col(n))) + F.try_divide(variance, F.col(n))
+    se = F.when(finite(root) & (root > 0), F.sqrt(root))
+    return F.when(F.col("variation") != control, normal_sf_two_sided(F.try_divide(F.col(mean) - of_control(F.col(mean)), se)))
+
+
 def effect_size(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Cohen's d of each test variation against control."""
     keys = keys or []

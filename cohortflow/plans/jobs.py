@@ -22,7 +22,7 @@ from cohortflow.operators import significance as T
 from cohortflow.operators import subscriptions as SUB
 from cohortflow.operators.cumulative import (cumulative_table, cumulative_totals as running_totals,
                                              cumulative_variance as running_variance, densify_daily, to_long)
-from cohortflow.plans.pipeline import Run, single_scope_run
+from cohortflow.plans.pipeline import Run, materialize, single_scope_run
 from cohortflow.plans.predicates import lenient_casts
 from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment, scopes_from_catalog
 from cohortflow.settings import Settings
@@ -149,20 +149,20 @@ def web_to_app_link(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, settings: Setti
     return E.web_to_app_link(web, t.app_events, ws, we)
 
 
-def _catalog_run(t: Tables, settings: Settings, exp_ids=None, clients=None) -> Run:
+def catalog_run(t: Tables, settings: Settings, exp_ids=None, clients=None) -> Run:
     scopes = scopes_from_catalog(t.experiments, t.experiment_windows, settings, exp_ids, clients)
     return Run(t, ScopePlan.compile(scopes, settings.billing_lookback_days), settings)
 
 
 def all_scopes_enrolment(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
-    run = _catalog_run(tables(spark, base_dir), settings)
+    run = catalog_run(tables(spark, base_dir), settings)
     return E.as_enrolments(run.enrolments())
 
 
 def segment_filter(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
     """Per scope, exposure events passing the segment's event predicate and the start-event test."""
     t = tables(spark, base_dir)
-    run = _catalog_run(t, settings)
+    run = catalog_run(t, settings)
     scopes = run.scopes()
     app_clients = [c for c in run.plan.clients() if c != S.WEB_CLIENT]
     with lenient_casts(spark):
@@ -454,14 +454,14 @@ def cross_device_metrics(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLA
 def merge_populations(spark, base_dir, exp_id=FLAGSHIP_EXPERIMENT, client=FLAGSHIP_CLIENT,
                       settings: Settings = S.DEFAULTS) -> DataFrame:
     run = _run(spark, base_dir, exp_id, client, settings)
-    enrolled = run.enrolments()
+    enrolled = materialize(run.enrolments(), "enrolled")
     direct = run.daily_metrics(enrolled)
     cross = run.cross_device_metrics(enrolled)
     return M.merge_populations(direct, cross).select("dt", "variation", *M.MEASURES)
 
 
 def all_scopes_daily_metrics(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
-    run = _catalog_run(tables(spark, base_dir), settings)
+    run = catalog_run(tables(spark, base_dir), settings)
     return run.daily_metrics().select(*M.DAY, *M.MEASURES)
 
 
@@ -602,7 +602,7 @@ def conform_output(spark, base_dir) -> DataFrame:
 def sample_ratio_check(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
     """Per experiment scope, whether enrolments split evenly over the configured variations."""
     t = tables(spark, base_dir)
-    run = _catalog_run(t, settings)
+    run = catalog_run(t, settings)
     variations = t.experiments.where(F.col("product") == settings.product).select(
         F.col("id").alias("exp_id"), "variations").distinct()
     return T.sample_ratio_check(E.as_enrolments(run.enrolments()), variations)

@@ -55,6 +55,7 @@ class Run:
     tables: Tables
     plan: ScopePlan
     settings: Settings = S.DEFAULTS
+    _billing: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -96,50 +97,50 @@ class Run:
 
     # ---- subscriptions --------------------------------------------------
     def billing_events(self) -> DataFrame:
-        """Lifecycle billing events from the earliest look-back start, tagged with ``swf_class``.
+        """Lifecycle billing events from the earliest look-back start, one row per ``swf_class`` they belong to.
 
-        A segment's billing predicate selects rows, so each distinct predicate gets its own
-        class (a copy of the rows passing it); variants without one share class -1.
+        A segment's billing predicate selects rows, so each distinct predicate is a class;
+        variants without one share class -1. The log is read once: every event is stored
+        with the classes it passes, and all later steps read that table.
         """
-        events = SUB.lifecycle_events(self.tables.subscription_events)
-        lowest = self.plan.billing_lower_date()
-        if lowest is None:
-            return events.limit(0).withColumn("swf_class", F.lit(-1))
-        events = events.where(F.col("date") >= F.lit(lowest))
-        classes = sorted({v[3] if v[3] is not None else -1 for v in self.plan.variants})
-        parts = []
-        for cls in classes:
-            if cls == -1:
-                parts.append(events.withColumn("swf_class", F.lit(-1)))
-            else:
-                ok = F.coalesce(F.expr(self.plan.predicates["swf"][cls]).cast("boolean"), F.lit(False))
-                with lenient_casts(self.spark):
-                    parts.append(events.where(ok).withColumn("swf_class", F.lit(cls)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        if self._billing is None:
+            events = SUB.lifecycle_events(self.tables.subscription_events)
+            lowest = self.plan.billing_lower_date()
+            if lowest is None:
+                return events.limit(0).withColumn("swf_class", F.lit(-1))
+            classes = sorted({v[3] if v[3] is not None else -1 for v in self.plan.variants})
+            with lenient_casts(self.spark):
+                passed = [F.lit(-1) if c == -1 else F.when(F.expr(self.plan.predicates["swf"][c]).cast("boolean"), F.lit(c))
+                          for c in classes]
+                tagged = (events.where(F.col("date") >= F.lit(lowest))
+                          .withColumn("swf_classes", F.array_compact(F.array(*passed))).where(F.size("swf_classes") > 0))
+                self._billing = materialize(tagged, "billing")
+        return self._billing.withColumn("swf_class", F.explode("swf_classes")).drop("swf_classes")
 
-    def subscription_facts(self, people: DataFrame | None = None) -> DataFrame:
-        """Kept subscription facts per variant, optionally only for the given people.
+    def charges(self) -> DataFrame:
+        """Charges (class, key, date, datetime, adjusted price)."""
+        return (self.billing_events().where(F.col("event") == "Charged")
+                .select("swf_class", *SUB.KEY, "date", "datetime", SUB.intro_adjusted("product_id", "usd_price").alias("price")))
+
+    def lifecycles(self) -> DataFrame:
+        """Kept subscription lifecycles per variant, with the variant's ``swf_class`` and dates.
 
         Billing events fold once per key and date into suffix folds; each variant then
         picks, per subscription, the suffix row that starts at its own look-back date.
         """
-        events = self.billing_events()
-        variants = self.plan.variants_frame(self.spark).withColumn("swf_class", F.coalesce("swf_id", F.lit(-1)))
-        life = SUB.variant_lifecycles(SUB.suffix_folds(events), variants.drop("swf_id", "shf_id")
-                                      .join(variants.select("variant_id", "shf_id"), "variant_id"))
+        variants = self.plan.variants_frame(self.spark).withColumn("swf_class", F.coalesce("swf_id", F.lit(-1))).drop("swf_id")
+        life = SUB.variant_lifecycles(SUB.suffix_folds(self.billing_events()), variants)
         with lenient_casts(self.spark):
-            kept = life.where(~F.lower(F.col("funnel_source")).contains("email") & self.plan.predicate("shf"))
+            return life.where(~F.lower(F.col("funnel_source")).contains("email") & self.plan.predicate("shf"))
+
+    def subscription_facts(self, people: DataFrame | None = None) -> DataFrame:
+        """Kept subscription facts per variant, optionally only for the given people."""
+        kept = self.lifecycles()
         offers = SUB.instant_offer_counts(kept)
-        charges = (events.where(F.col("event") == "Charged")
-                   .select("swf_class", *SUB.KEY, "date", "datetime",
-                           SUB.intro_adjusted("product_id", "usd_price").alias("price")))
         if people is not None:
             kept = kept.join(people, ["variant_id", "unified_id"], "left_semi")
             offers = offers.join(people, ["variant_id", "unified_id"], "left_semi")
-        lifetime = SUB.variant_lifetime_revenue(kept, charges)
+        lifetime = SUB.variant_lifetime_revenue(kept, self.charges())
         out = null_to(join_null_safe(kept, lifetime, SUB.VKEY, "left")
                       .join(offers, ["variant_id", "unified_id"], "left"),
                       {"lifetime_revenue": 0.0, "has_pro_instant_offer": 0, "has_book_instant_offer": 0})
@@ -147,7 +148,7 @@ class Run:
 
     # ---- measures -------------------------------------------------------
     def attributed(self, enrolled: DataFrame | None = None) -> DataFrame:
-        enrolled = self.enrolments() if enrolled is None else enrolled
+        enrolled = materialize(self.enrolments(), "enrolled") if enrolled is None else enrolled
         people = enrolled.select("variant_id", "unified_id").distinct()
         facts = self.subscription_facts(people)
         return M.attribute_subscriptions(enrolled, facts)
@@ -164,7 +165,7 @@ class Run:
         return materialize(M.daily_measures(self.flags(enrolled), self.settings), "daily")
 
     def cross_device_metrics(self, enrolled: DataFrame | None = None) -> DataFrame:
-        enrolled = self.enrolments() if enrolled is None else enrolled
+        enrolled = materialize(self.enrolments(), "enrolled") if enrolled is None else enrolled
         facts = self.subscription_facts()
         rows = materialize(M.with_flags(M.cross_device_rows(enrolled, facts), self.settings))
         return materialize(M.daily_measures(rows, self.settings, person="enrol_account_id",
