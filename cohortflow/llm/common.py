@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.sinks.storage import new_run_dir
@@ -28,6 +28,17 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one struct, so that columns which an operator adds can't replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def put_back(rows: DataFrame, columns: list[str], *used: str) -> list[Column]:
+    """Column expressions that give rows of ``set_apart`` their old columns and order again."""
+    return [rows[c] if c in used else rows["_others"][c].alias(c) for c in columns]
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """UTF-8 bytes of all texts; sizes the partitions of what follows."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
