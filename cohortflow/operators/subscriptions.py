@@ -224,6 +224,32 @@ def variant_lifetime_revenue(kept: DataFrame, charges: DataFrame, group: str = "
     return kept_charges.groupBy("variant_id", *KEY).agg(F.sum(F.col("price") * share).alias("lifetime_revenue"))
 
 
+def paid_subscriptions(events: DataFrame) -> DataFrame:
+    """Recurring subscriptions with a charge: ``platform`` and ``duration_count`` of the earliest 'Subscribed' event,
+    the date of the ``first`` charge and the number of ``charges``, of which one a date counts."""
+    events = events.where(F.col("subscription_id") != "")
+    start = F.min(F.when(F.col("event") == "Subscribed", F.struct("datetime", "platform", "duration_count"))).alias("start")
+    recurring = fold(events).where("is_otp = 0").select(*KEY)
+    charges = charge_history(events).groupBy(*KEY).agg(
+        F.min(F.struct("datetime", "price", "date")).alias("c"), F.count(F.lit(1)).alias("charges"))
+    known = join_null_safe(charges, events.groupBy(*KEY).agg(start).where("start.duration_count > 0"), KEY)
+    return join_null_safe(known, recurring, KEY).select(*KEY, "start.platform", "start.duration_count", F.col("c.date").alias("first"), "charges")
+
+
+def renewals(subscriptions: DataFrame, today: _dt.date) -> DataFrame:
+    """Per month of the first charge, platform, plan length and renewal: how many were due before ``today``, and how many were made.
+
+    A renewal is due on the day of the first charge some months later, or on that month's last day.
+    """
+    alike = subscriptions.groupBy("first", "platform", "duration_count", "charges").agg(F.count(F.lit(1)).alias("n"))
+    most = F.floor(F.months_between(F.lit(today), F.col("first")) / F.col("duration_count")).cast("int") + 1
+    each = alike.withColumn("renewal", F.explode(F.sequence(F.lit(1), F.greatest(most, F.lit(1)))))
+    due = each.where(F.add_months("first", F.col("renewal") * F.col("duration_count")) < F.lit(today))
+    counts = due.groupBy(F.trunc("first", "month").alias("cohort"), "platform", "duration_count", "renewal").agg(
+        F.sum("n").alias("due"), F.sum(F.when(F.col("charges") > F.col("renewal"), F.col("n")).otherwise(0)).alias("renewed"))
+    return counts.withColumn("share", F.col("renewed") / F.col("due"))
+
+
 def keep_lifecycles(folded: DataFrame, lower_date, upper_date, shf_ok=None) -> DataFrame:
     """Lifecycles subscribed within [lower, upper], outside e-mail funnels, passing ``shf``."""
     cond = (F.col("subscribed_date").between(lower_date, upper_date)

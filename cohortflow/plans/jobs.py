@@ -276,6 +276,13 @@ def lifetime_revenue(spark, base_dir) -> DataFrame:
     return SUB.lifetime_revenue(SUB.charge_history(events), folded).select(*SUB.KEY, "lifetime_revenue")
 
 
+def subscription_retention(spark, base_dir, settings: Settings = S.DEFAULTS) -> DataFrame:
+    """What share of each month's new paying subscriptions renews a first, second and further time."""
+    events = SUB.lifecycle_events(tables(spark, base_dir).subscription_events)
+    known = events.where(F.col("datetime") < F.timestamp_seconds(F.lit(settings.as_of_epoch)))
+    return SUB.renewals(SUB.paid_subscriptions(known), settings.as_of_date)
+
+
 # ---------------------------------------------------------------- measures
 def _run(spark, base_dir, exp_id, client, settings) -> Run:
     return single_scope_run(tables(spark, base_dir), exp_id, client, settings)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortflow import settings as S
 from cohortflow.operators import subscriptions as SUB
 from cohortflow.plans import jobs
 from cohortflow.plans.pipeline import Run
@@ -140,3 +141,20 @@ def test_subscription_from_before_the_look_back_is_not_attributed(spark):
     rows = jobs.attribute_subscriptions(spark, folder, exp_id=7001, client="NXT_IOS").collect()
     facts = jobs.subscription_facts(spark, folder, exp_id=7001).collect()
     assert [r.subscription_id for r in rows] == [r.subscription_id for r in facts] == ["first day"]
+
+
+def test_renewals(spark):
+    """Made-up subscriptions: month ends, one charge a date, a tie at the start, and kinds that don't count."""
+    def sub(name, *charges, **kw):
+        first = dict(subscription_id=name, datetime=ts(2026, *charges[0]), **kw)
+        return [first] + [dict(subscription_id=name, event="Charged", datetime=ts(2026, *c)) for c in charges]
+
+    rows = [*sub("a", (1, 31), (2, 28), (2, 28, 5), (3, 31)), *sub("b", (1, 30)), *sub("c", (1, 5), (4, 5), duration_count=3),
+            *sub("otp", (1, 5), duration_count=0, service_name=""), *sub("", (1, 5)), *sub(None, (1, 5)),
+            *sub("zero", (1, 5), duration_count=0), dict(subscription_id="free", datetime=ts(2026, 1, 5)),
+            dict(subscription_id="old", event="Charged", datetime=ts(2026, 1, 5)), *sub("new", (4, 29)), *sub("later", (5, 2)),
+            dict(subscription_id="b", datetime=ts(2026, 1, 30), duration_count=6, platform="NXT_IOS", trial=-1)]
+    folder = build(spark, {"subscription_events": rows})
+    got = sorted(tuple(r) for r in jobs.subscription_retention(spark, folder, S.DEFAULTS.with_(as_of=S.utc(2026, 4, 30))).collect())
+    month = dt.date(2026, 1, 1)
+    assert got == [(month, "NXT_IOS", 1, 1, 2, 1, 0.5), (month, "NXT_IOS", 1, 2, 2, 1, 0.5), (month, "NXT_IOS", 3, 1, 1, 1, 1.0)]
