@@ -27,27 +27,12 @@ from cohortflow.operators.significance import CATALOG, Metric, significance_tabl
 from cohortflow.plans.predicates import lenient_casts
 from cohortflow.plans.scopes import ScopePlan, scopes_for_experiment
 from cohortflow.settings import Settings
+from cohortflow.sinks.storage import materialize
 from cohortflow.sources.tables import Tables
 
 SCOPE = ["exp_id", "client", "segment"]
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Cut the lineage of ``df``: write it once as Parquet under the shared checkpoint folder.
-
-    A written table is computed once (a reliable ``checkpoint`` of an unpersisted plan
-    computes it twice) and survives lost executors. Without a checkpoint folder the plan
-    is returned as it is (correct, only recomputed).
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df
-    from cohortflow.sinks.storage import new_run_dir
-    path = new_run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 @dataclass
 class Run:
     """A compiled scope plan bound to its input tables."""

@@ -1,4 +1,4 @@
-"""Stand-alone reports: hourly new subscriptions and exit-survey free text."""
+"""Stand-alone reports: hourly new subscriptions, exit-survey free text and the ids of each payer."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import settings as S
+from cohortflow.operators.identities import account_uses, payers
 from cohortflow.settings import Settings
 from cohortflow.sources.tables import Tables
 
@@ -60,3 +61,9 @@ def exit_survey_free_text(spark, base_dir, settings: Settings = S.DEFAULTS) -> D
     return (survey.where((F.col("answer") == 7) & (F.to_date("date_created") == F.lit(day))
                          & text.isNotNull() & (text != "") & (text != '"null"'))
             .select("other_answer"))
+
+
+def linked_identities(spark, base_dir) -> DataFrame:
+    """Which ids on phones, web and billing belong to one payer, so that purchases under one can be credited to another."""
+    t = tables(spark, base_dir)
+    return payers(account_uses(t.app_events, t.web_events, t.subscription_events))

@@ -31,6 +31,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "cohortflow", job, uuid.uuid4().hex)
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df``: write it once as Parquet under the shared folder and read it back.
+
+    A written table is computed once (a reliable ``checkpoint`` of an unpersisted plan
+    computes it twice) and survives lost executors.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
