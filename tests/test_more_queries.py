@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.operators.significance import significance_table
-from cohortflow.plans import jobs
+from cohortflow.plans import jobs, reports
 from tests.worlds import build, epoch, ts
 
 E = 7001
@@ -91,11 +91,11 @@ def test_experiment_report_valid_and_invalid(spark):
                        for u in range(1, 21)],
         "subscription_events": [dict(event="Subscribed", subscription_id=f"s{u}", unified_id=u,
                                      datetime=ts(2026, 4, 6, 9)) for u in range(1, 8)]})
-    rows = jobs.experiment_report(spark, folder, exp_id=E).collect()
+    rows = reports.experiment_report(spark, folder, exp_id=E).collect()
     metrics = {r.metric for r in rows}
     assert "subscriber conversion" in metrics and "install rate" not in metrics
     assert {(r.exp_id, r.client, r.segment) for r in rows} == {(E, "NXT_IOS", "Total")}
-    assert jobs.experiment_report(spark, folder, exp_id=7002).collect() == []
+    assert reports.experiment_report(spark, folder, exp_id=7002).collect() == []
 
 
 def test_daily_measures_plan_has_no_expand(spark, sf001):
