@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from cohortflow.operators import enrolment
 from cohortflow.plans import jobs
 from tests.worlds import build, epoch, ts
 
@@ -121,3 +124,15 @@ def test_load_that_stops_while_it_appends_is_completed(spark, monkeypatch):
     for _ in range(2):
         jobs.load_enrolments(run, target)
         assert sorted(r.unified_id for r in jobs.read_enrolments(spark, target).collect()) == [1, 2, 3, 4]
+
+
+def test_days_due_with_and_without_experiment_dates(spark):
+    def due(starts, first, last):
+        enrolled = spark.createDataFrame([(s,) for s in starts], "exp_start_dt long")
+        return sorted(r.dt for r in enrolment.enrolment_days_due(enrolled, first, last).collect())
+
+    first, last = dt.date(2026, 4, 1), dt.date(2026, 4, 4)
+    loaded = [epoch(2026, 4, 1, 9), epoch(2026, 4, 3), epoch(2026, 4, 3, 23, 59, 59)]
+    assert due(loaded, first, last) == [dt.date(2026, 4, 2), dt.date(2026, 4, 3), last]
+    assert due([], first, last) == [dt.date(2026, 4, d) for d in (1, 2, 3, 4)]
+    assert due([], None, None) == []  # an experiment that is not in the catalog
